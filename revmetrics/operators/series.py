@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmetrics.functions.calendar import Calendar
@@ -31,18 +31,21 @@ def ledger_until(ledger: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def period_changes(ledger: DataFrame, calendar: Calendar, keys: Sequence[str],
-                   clip_to_calendar: bool = True) -> DataFrame:
+                   clip_to_calendar: bool = True, period: Column | None = None) -> DataFrame:
     """Net change per key, currency and period: ``(keys..., currency, p, change)``.
 
     With ``clip_to_calendar`` rows after the last period are skipped at the
     scan; otherwise they land in period ``n`` so their series still exist.
+    ``period`` overrides the period index of a row (the default is the period
+    of its local event day).
     """
     if clip_to_calendar and calendar.n > 0:
         ledger = ledger_until(ledger, calendar)
     rows = ledger
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    period = calendar.index_of(local_day(F.col("local_event_timestamp")))
+    if period is None:
+        period = calendar.index_of(local_day(F.col("local_event_timestamp")))
     return bucket_changes(rows, period, [*keys, "currency"])
 
 
@@ -101,7 +104,7 @@ def series_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar,
 
 def total_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar, *,
                   target: str = "usd", rounded: bool = True,
-                  offset_days: int = 1) -> DataFrame:
+                  offset_days: int = 1, period: Column | None = None) -> DataFrame:
     """Converted grand total per period: ``(p, period_end, fx_present, amount)``.
 
     Every period of the calendar has a row; the amount is NULL when the FX
@@ -109,7 +112,7 @@ def total_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar, *,
     with a balance (or the target) lacks a usable rate.
     """
     spark = ledger.sparkSession
-    changes = period_changes(ledger, calendar, [], clip_to_calendar=True)
+    changes = period_changes(ledger, calendar, [], clip_to_calendar=True, period=period)
     dense = dense_balances(changes, ["currency"], calendar.n)
     rates = period_rates(spark, fx, calendar, offset_days)
     values = sum_converted(convert(dense, rates, target, rounded), ["p"], rounded)

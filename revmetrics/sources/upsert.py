@@ -1,0 +1,41 @@
+"""Keyed upserts into partitioned Parquet tables.
+
+Only the partitions an update touches are rewritten: their current rows are
+read, rows whose key the update replaces are dropped, the update is added,
+and the result is checkpointed (cutting its lineage to the files about to be
+replaced) before a dynamic partition overwrite swaps the partitions in.
+Replaying the same update gives the same table, so a retried batch is safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revmetrics.session import ensure_checkpoint_dir
+from revmetrics.sources.files import path_exists
+
+
+def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
+                      partition_col: str) -> None:
+    """Replace or insert ``updates`` rows by ``keys`` in the table at ``path``.
+
+    ``updates`` must carry ``partition_col`` and hold at most one row per key.
+    The partitions touched are listed from the update itself (a handful of
+    values per batch), so the table is read only where it changes.
+    """
+    spark = updates.sparkSession
+    keys = list(keys)
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if not path_exists(spark, path):
+        updates.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col) \
+            .parquet(path)
+        return
+    ensure_checkpoint_dir(spark)
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    current = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
