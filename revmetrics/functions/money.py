@@ -11,9 +11,18 @@ DISPLAY_DECIMAL = "decimal(21,2)"
 def round_half_away(value: Column) -> Column:
     """Round a double to a whole number, halves away from zero, as ``bigint``.
 
-    Spark's ``round`` (unlike ``bround``) rounds half up in magnitude.
+    ``floor(|x| + 0.5)`` is exact for ``0.5 <= |x| < 2**52``: the sum stays
+    a multiple of the input's unit in the last place within its binade, so
+    no rounding happens before the floor. Below 0.5 the answer is 0 (the sum
+    itself could round up to 1.0), and from ``2**52`` on every double is
+    already whole. This gives the same results as Spark's ``round`` (which
+    goes through a ``BigDecimal`` per row) at a fraction of the cost.
     """
-    return F.round(value, 0).cast("long")
+    magnitude = F.abs(value)
+    rounded = (F.when(magnitude < 0.5, F.lit(0.0))
+               .when(magnitude >= float(2 ** 52), magnitude)
+               .otherwise(F.floor(magnitude + 0.5).cast("double")))
+    return (F.signum(value) * rounded).cast("long")
 
 
 def minor_to_decimal(minor: Column, exponent: int = 2,

@@ -49,6 +49,31 @@ def period_rates(spark: SparkSession, fx: DataFrame, calendar: Calendar,
                          F.col("fx_date").isNotNull().alias("fx_present"), "rates")
 
 
+def period_rate_rows(rates: DataFrame, target: str = "usd") -> DataFrame:
+    """Long form of ``period_rates``: ``(p, currency, rate, target_rate)``.
+
+    One row per period and usable currency key, so conversion is a plain
+    equi-join on ``(p, currency)`` instead of carrying a map on every row.
+    Bounded by periods times the currencies of one FX row.
+    """
+    return rates.where("fx_present").select(
+        "p", F.explode("rates").alias("currency", "rate"),
+        rate_of(F.col("rates"), target).alias("target_rate"))
+
+
+def convert_long(balances: DataFrame, rate_rows: DataFrame, rounded: bool = True,
+                 balance: str = "balance") -> DataFrame:
+    """Add ``converted`` using the long rate table of ``period_rate_rows`` (broadcast).
+
+    NULL when the period has no FX row or the currency or target lacks a
+    usable rate.
+    """
+    joined = balances.join(F.broadcast(rate_rows), ["p", "currency"], "left")
+    value = F.col(balance).cast("double") / F.col("rate") * F.col("target_rate")
+    return joined.withColumn("converted", round_half_away(value) if rounded else value) \
+        .drop("rate", "target_rate")
+
+
 def convert(balances: DataFrame, rates: DataFrame, target: str | Column = "usd",
             rounded: bool = True, balance: str = "balance",
             currency: str = "currency") -> DataFrame:

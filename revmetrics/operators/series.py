@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmetrics.functions.calendar import Calendar
@@ -18,10 +18,15 @@ from revmetrics.functions.time import local_day
 from revmetrics.operators.balances import (
     bucket_changes,
     dense_balances,
-    series_starts,
-    unstarted_periods,
+    index_range,
+    running_balance,
+)
+from revmetrics.operators.currency import (
+    convert_long,
+    period_rate_rows,
+    period_rates,
+    sum_converted,
 )
-from revmetrics.operators.currency import convert, period_rates, sum_converted
 
 
 def ledger_until(ledger: DataFrame, calendar: Calendar) -> DataFrame:
@@ -70,12 +75,14 @@ def series_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar,
     ``double``). A series has rows from its first change on; with
     ``include_unstarted`` it also has NULL rows for the periods before.
 
-    ``labels`` (keyed by ``keys``) is inner-joined first, so unlabelled series
-    are dropped before any window runs.
+    ``labels`` (keyed by ``keys``) filters series with a semi-join before any
+    window runs; its ``label_cols`` are joined to the result at the end, so
+    long names never travel through the windows and aggregations.
 
     Shuffles: one partial aggregation of the ledger, then one repartition of
-    the aggregated changes by ``keys``. The window, the per-series totals and
-    the start periods all reuse that partitioning; rate tables are broadcast.
+    the aggregated changes by ``keys``. The label joins (labels as the build
+    side), the windows and the per-series totals all reuse that partitioning;
+    the per-period rate tables are bounded by the calendar and broadcast.
     """
     keys = list(keys)
     label_cols = list(label_cols)
@@ -85,20 +92,37 @@ def series_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar,
     if keys:
         changes = changes.repartition(*keys)
     if labels is not None:
-        changes = changes.join(labels.select(*keys, *label_cols), keys, "inner")
-    carry = keys + label_cols
-    dense = dense_balances(changes, [*carry, "currency"], n)
+        # Unlabelled series are dropped before any window runs. Labels are
+        # the build side, so the aggregated changes keep their partitioning
+        # by series whatever the size of either side.
+        changes = changes.join(labels.select(*keys).hint("shuffle_hash"), keys, "left_semi")
+    running = running_balance(changes, [*keys, "currency"], n)
+    dense = running.where(F.col("p") < n).select(
+        *keys, "currency",
+        F.explode(index_range(F.col("p"), F.least(F.col("until"), F.lit(n)) - 1)).alias("p"),
+        "balance")
     rates = period_rates(spark, fx, calendar, offset_days)
-    converted = convert(dense, rates, target, rounded)
-    values = sum_converted(converted, [*carry, "p"], rounded)
+    converted = convert_long(dense, period_rate_rows(rates, target), rounded)
+    values = sum_converted(converted, [*keys, "p"], rounded)
     if include_unstarted:
-        starts = series_starts(changes, carry)
-        empty = unstarted_periods(starts, carry, n).withColumn(
-            "amount", F.lit(None).cast(values.schema["amount"].dataType))
+        # The earliest change row of each series opens it; the periods before
+        # it get NULL rows. Taken from the same windowed rows as the balances,
+        # so the ledger is scanned and shuffled once (``change`` as the last
+        # sort key keeps both branches' inputs identical for exchange reuse).
+        w_series = Window.partitionBy(*keys).orderBy("p", "currency", "change")
+        first = running.withColumn("_nth", F.row_number().over(w_series)).where(
+            F.col("_nth") == 1)
+        empty = first.select(
+            *keys, F.explode(index_range(F.lit(0), F.least(F.col("p"), F.lit(n)) - 1)).alias("p"),
+            F.lit(None).cast("long" if rounded else "double").alias("amount"))
         values = values.unionByName(empty)
     period_info = rates.select("p", "period_end", "fx_present")
-    return values.join(F.broadcast(period_info), "p").select(
-        *carry, "p", "period_end", "fx_present",
+    out = values.join(F.broadcast(period_info), "p")
+    if labels is not None:
+        # Names join once, on the series keys the result is partitioned by.
+        out = out.join(labels.select(*keys, *label_cols).hint("shuffle_hash"), keys, "inner")
+    return out.select(
+        *keys, *label_cols, "p", "period_end", "fx_present",
         F.when(F.col("fx_present"), F.col("amount")).alias("amount"))
 
 
@@ -115,7 +139,8 @@ def total_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar, *,
     changes = period_changes(ledger, calendar, [], clip_to_calendar=True, period=period)
     dense = dense_balances(changes, ["currency"], calendar.n)
     rates = period_rates(spark, fx, calendar, offset_days)
-    values = sum_converted(convert(dense, rates, target, rounded), ["p"], rounded)
+    values = sum_converted(convert_long(dense, period_rate_rows(rates, target), rounded),
+                           ["p"], rounded)
     period_info = rates.select("p", "period_end", "fx_present")
     # Both sides hold at most one row per period.
     return period_info.join(F.broadcast(values), "p", "left").select(
