@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmetrics.plans import adhoc, by_series, forecast, fx as fx_plans, ledger as ledger_plans
 from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
-from revmetrics.session import fresh_dir
+from revmetrics.operators.catalog import price_labels
+from revmetrics.plans.fx_load import load_fx_rates, read_fx_rates
+from revmetrics.session import build_session, fresh_dir
 from revmetrics.sources.results import read_reports, write_report_json, write_table
 from revmetrics.sources.tables import BillingTables, read_prices, read_products, table_path
 
@@ -275,7 +277,6 @@ def subscription_item_mrr_history(spark, tables_dir):
 
 
 def price_catalog_labels(spark, tables_dir):
-    from revmetrics.operators.catalog import price_labels
     products = read_products(spark, table_path(tables_dir, "products"))
     prices = read_prices(spark, table_path(tables_dir, "prices"))
     return price_labels(products, prices).select(
@@ -295,7 +296,6 @@ def fx_coverage_gaps(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def fx_load(spark, tables_dir, table=None):
     """Upsert the parsed FX rows into a rates table keyed by date and return it."""
-    from revmetrics.plans.fx_load import load_fx_rates, read_fx_rates
     table = table or fresh_dir(spark, "fx_rates")
     load_fx_rates(_tables(spark, tables_dir).fx, table)
     return read_fx_rates(spark, table)
@@ -358,7 +358,6 @@ def main(argv=None) -> int:
     parser.add_argument("--months", type=int, default=None)
     parser.add_argument("--output", required=True, help="where to store the result table")
     args = parser.parse_args(argv)
-    from revmetrics.session import build_session
     spark = build_session(f"revmetrics-{args.job}")
     fn = JOBS[args.job]
     kwargs = {}

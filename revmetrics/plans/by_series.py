@@ -9,14 +9,18 @@ its price id with the same product id and ``products`` has the product.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revmetrics.functions.calendar import Calendar, as_date
 from revmetrics.functions.money import minor_to_decimal
-from revmetrics.operators.balances import cumulative_counts, running_balance, bucket_changes
+from revmetrics.functions.time import local_day
+from revmetrics.operators.balances import bucket_changes, cumulative_counts, running_balance
 from revmetrics.operators.catalog import price_labels, product_labels
+from revmetrics.operators.currency import period_rates
 from revmetrics.operators.series import ledger_until, series_amounts, total_amounts
-from revmetrics.functions.time import local_day
 from revmetrics.plans.mrr import GRAIN_LABELS, report_calendar
 
 PRICE_KEYS = ["product_id", "price_id"]
@@ -81,7 +85,6 @@ def mrr_top_prices(ledger, fx, products, prices, as_of, months=24, n=5,
     """The month-end by-price report cut to its ``n`` largest series, whole histories kept."""
     by_price = mrr_by_price(ledger, fx, products, prices, as_of, months, "month", currency)
     calendar = report_calendar("month", as_of, months)
-    from revmetrics.operators.currency import period_rates
     rates = period_rates(ledger.sparkSession, fx, calendar)
     last = rates.where("fx_present").agg(F.max("period_end").alias("month_end"))
     return top_price_series(by_price, last, n, "month_end", f"total_mrr_in_{currency}")
@@ -140,8 +143,6 @@ def top_customers(ledger: DataFrame, fx: DataFrame, as_of, n: int = 100,
     a distributed top-k (``TakeOrderedAndProject``); only ``n`` rows are
     numbered afterwards.
     """
-    from revmetrics.functions.calendar import Calendar, as_date
-    import datetime as dt
     day = as_date(as_of) - dt.timedelta(days=1)
     calendar = Calendar.days(day, day)
     values = series_amounts(ledger, fx, calendar, ["customer_id"], target=currency)
@@ -188,7 +189,6 @@ def active_customers_approx(ledger: DataFrame, as_of, months: int = 24,
     calendar = report_calendar("day", as_of, months)
     start = calendar.first_end
     stop = calendar.last_end
-    import datetime as dt
     rows = ledger.where(
         (F.col("local_event_timestamp") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("local_event_timestamp") < F.lit(stop + dt.timedelta(days=1)).cast("timestamp_ntz")))

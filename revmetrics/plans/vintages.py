@@ -8,7 +8,6 @@ balances become a two-dimensional running sum over small aggregated cells.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,17 +76,20 @@ def late_rows_restatement(ledger: DataFrame, fx: DataFrame, as_of, months: int =
     seen_p = F.greatest(event_p, load_p)
     first = total_amounts(ledger, fx, calendar, target=currency, period=seen_p)
     final = total_amounts(ledger, fx, calendar, target=currency)
-    rows = ledger_until(ledger, calendar).select(event_p.alias("pe"), seen_p.alias("ps"))
-    deltas = rows.select(F.col("pe").alias("p"), F.lit(1).alias("delta")).unionByName(
-        rows.where(F.col("ps") > F.col("pe")).select(F.col("ps").alias("p"),
-                                                     F.lit(-1).alias("delta")))
-    late = cumulative_counts(deltas.withColumn("all", F.lit(0)), ["all"], n).select("p", "level")
+    # A late row is missing from the first report of every month end from its
+    # event's period up to (not including) the period that first saw it.
+    late = ledger_until(ledger, calendar).select(event_p.alias("pe"), seen_p.alias("ps")) \
+        .where(F.col("ps") > F.col("pe"))
+    deltas = late.select(F.col("pe").alias("p"), F.lit(1).alias("delta")).unionByName(
+        late.select(F.col("ps").alias("p"), F.lit(-1).alias("delta")))
+    late_counts = cumulative_counts(deltas.withColumn("all", F.lit(0)), ["all"], n) \
+        .select("p", "level")
     first_amount = minor_to_decimal(F.col("first.amount"))
     final_amount = minor_to_decimal(F.col("final.amount"))
     # Every side holds at most one row per month end.
     return (final.alias("final")
             .join(F.broadcast(first.alias("first")), "p")
-            .join(F.broadcast(late), "p", "left")
+            .join(F.broadcast(late_counts), "p", "left")
             .select(F.col("final.period_end").alias("month_end"),
                     first_amount.alias("first_reported"), final_amount.alias("final"),
                     (final_amount - first_amount).cast("decimal(22,2)").alias("restated"),

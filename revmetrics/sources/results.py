@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Written in place of a NULL field when reading CSV back, so that a NULL
-# written as an empty field and an empty string stay distinguishable.
-_CSV_NULL_SENTINEL = "\u0000"
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
     """Write a result as a Parquet table."""
@@ -39,9 +34,12 @@ def read_result_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     holding no rows reads back as no rows.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("nullValue", _CSV_NULL_SENTINEL)
-            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True).option("emptyValue", "").option("mode", "FAILFAST")
+            .csv(path))
+    # The CSV parser reads an empty field as NULL; in these files an empty
+    # field always stands for an empty value.
+    return rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def to_report(rows: DataFrame, metadata: dict, columns: Sequence[str],
