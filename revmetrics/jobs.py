@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmetrics.plans import adhoc, by_series, forecast, fx as fx_plans, ledger as ledger_plans
+from revmetrics.plans import adhoc, by_series, cohorts, forecast, fx as fx_plans, ledger as ledger_plans
 from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
 from revmetrics.operators.catalog import price_labels
 from revmetrics.plans.fx_load import load_fx_rates, read_fx_rates
@@ -170,6 +170,25 @@ def active_customers_monthly_approx(spark, tables_dir, as_of=DEFAULT_AS_OF,
     return by_series.active_customers_approx(t.ledger, as_of, months)
 
 
+def mrr_by_price_monthly_top_movers(spark, tables_dir, as_of=DEFAULT_AS_OF,
+                                    months=DEFAULT_MONTHS, n=10):
+    """Labelled prices with the largest MRR change between the two newest month ends."""
+    t = _tables(spark, tables_dir)
+    return by_series.mrr_top_price_movers(t.ledger, t.fx, t.products, t.prices, as_of, months, n)
+
+
+def mrr_by_interval_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+    """Month-end MRR per billing interval of the price; unknown prices as ``unknown``."""
+    t = _tables(spark, tables_dir)
+    return by_series.mrr_by_interval(t.ledger, t.fx, t.prices, as_of, months)
+
+
+def mrr_net_revenue_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+    """Net revenue retention of each monthly customer cohort at every later month end."""
+    t = _tables(spark, tables_dir)
+    return cohorts.net_revenue_retention(t.ledger, t.fx, as_of, months)
+
+
 def mrr_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, horizon=6):
     t = _tables(spark, tables_dir)
     return forecast.mrr_forecast(t.ledger, t.fx, as_of, months, horizon)

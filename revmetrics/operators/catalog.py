@@ -22,3 +22,15 @@ def price_labels(products: DataFrame, prices: DataFrame) -> DataFrame:
 def product_labels(products: DataFrame) -> DataFrame:
     """``(product_id, product_name)``."""
     return products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+
+
+def price_intervals(prices: DataFrame) -> DataFrame:
+    """``(price_id, recurring_interval, recurring_interval_count)``, one row per price id.
+
+    Should a price id repeat, its smallest interval is kept, so a repeated
+    catalog row never counts a ledger change twice.
+    """
+    pick = F.min(F.struct("recurring_interval", "recurring_interval_count")).alias("i")
+    return prices.groupBy(F.col("id").alias("price_id")).agg(pick).select(
+        "price_id", F.col("i.recurring_interval").alias("recurring_interval"),
+        F.col("i.recurring_interval_count").alias("recurring_interval_count"))

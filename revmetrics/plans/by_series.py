@@ -17,14 +17,25 @@ from pyspark.sql import functions as F
 from revmetrics.functions.calendar import Calendar, as_date
 from revmetrics.functions.money import minor_to_decimal
 from revmetrics.functions.time import local_day
-from revmetrics.operators.balances import bucket_changes, cumulative_counts, running_balance
-from revmetrics.operators.catalog import price_labels, product_labels
-from revmetrics.operators.currency import period_rates
+from revmetrics.operators.balances import (
+    bucket_changes,
+    cumulative_counts,
+    dense_balances,
+    running_balance,
+)
+from revmetrics.operators.catalog import price_intervals, price_labels, product_labels
+from revmetrics.operators.currency import (
+    convert_long,
+    period_rate_rows,
+    period_rates,
+    sum_converted,
+)
 from revmetrics.operators.series import ledger_until, series_amounts, total_amounts
 from revmetrics.plans.mrr import GRAIN_LABELS, report_calendar
 
 PRICE_KEYS = ["product_id", "price_id"]
 PRICE_LABELS = ["product_name", "price_nickname"]
+INTERVAL_KEYS = ["recurring_interval", "recurring_interval_count"]
 
 
 def mrr_by_price(ledger: DataFrame, fx: DataFrame, products: DataFrame, prices: DataFrame,
@@ -90,6 +101,93 @@ def mrr_top_prices(ledger, fx, products, prices, as_of, months=24, n=5,
     return top_price_series(by_price, last, n, "month_end", f"total_mrr_in_{currency}")
 
 
+def top_price_movers(by_price: DataFrame, last_two: DataFrame, n: int = 10,
+                     period_col: str = "month_end",
+                     amount_col: str = "total_mrr_in_usd") -> DataFrame:
+    """The ``n`` price series whose amount changed most between two periods.
+
+    ``last_two`` holds the newest period (``role`` = ``current``) and the one
+    before it (``role`` = ``previous``). A series without an amount in a period
+    (not started yet) counts as 0 there; series that did not change are left
+    out. Ranked by the absolute change, ties by product id then price id.
+
+    The two periods are picked with a broadcast equi-join, the pair of
+    amounts per series is a grouping on the series keys the by-price report
+    is already partitioned by, and the top ``n`` is a distributed top-k.
+    """
+    amount = F.col(amount_col)
+    pair = by_price.join(F.broadcast(last_two), period_col, "inner")
+    current = F.max(F.when(F.col("role") == "current", amount))
+    previous = F.max(F.when(F.col("role") == "previous", amount))
+    moves = pair.groupBy(*PRICE_KEYS, *PRICE_LABELS).agg(
+        F.max(F.when(F.col("role") == "current", F.col(period_col))).alias(period_col),
+        F.max(F.when(F.col("role") == "previous", F.col(period_col))).alias(
+            f"previous_{period_col}"),
+        previous.alias(f"previous_{amount_col}"), current.alias(amount_col))
+    change_col = amount_col.replace("total_mrr_in_", "change_in_")
+    change = (F.coalesce(F.col(amount_col), F.lit(0))
+              - F.coalesce(F.col(f"previous_{amount_col}"), F.lit(0)))
+    order = [F.desc(F.abs(F.col(change_col))), F.asc("product_id"), F.asc("price_id")]
+    scored = moves.where(F.col(period_col).isNotNull()).withColumn(change_col, change) \
+        .where(F.col(change_col) != 0)
+    top = scored.orderBy(*order).limit(n)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("mover_rank"),
+        *PRICE_LABELS, *PRICE_KEYS, f"previous_{period_col}", period_col,
+        f"previous_{amount_col}", amount_col, change_col)
+
+
+def mrr_top_price_movers(ledger, fx, products, prices, as_of, months=24, n=10,
+                         currency="usd") -> DataFrame:
+    """Price series with the largest MRR change between the two newest month ends.
+
+    Explains a move of the month-end total: which labelled prices grew or
+    shrank most from the month end before the newest one that has FX rates.
+    """
+    by_price = mrr_by_price(ledger, fx, products, prices, as_of, months, "month", currency)
+    calendar = report_calendar("month", as_of, months)
+    rates = period_rates(ledger.sparkSession, fx, calendar)
+    # At most two of the calendar's periods, numbered from the newest.
+    ends = rates.where("fx_present").select(
+        F.col("period_end").alias("month_end"),
+        F.row_number().over(Window.orderBy(F.desc("period_end"))).alias("k"))
+    last_two = ends.where(F.col("k") <= 2).select(
+        "month_end", F.when(F.col("k") == 1, "current").otherwise("previous").alias("role"))
+    return top_price_movers(by_price, last_two, n, "month_end", f"total_mrr_in_{currency}")
+
+
+def mrr_by_interval(ledger: DataFrame, fx: DataFrame, prices: DataFrame, as_of,
+                    months: int = 24, currency: str = "usd") -> DataFrame:
+    """Month-end MRR per billing interval of the price (``month`` x 1, ``year`` x 1, ...).
+
+    Changes are first netted per price, currency and month (one partial
+    aggregation of the ledger), and the catalog's interval is joined to those
+    cells, never to raw ledger rows, so the one hot price is a handful of
+    cells by then. Rows whose price is NULL or missing from ``prices`` make up
+    the ``unknown`` interval with a NULL count, so the intervals cover the
+    whole ledger; each interval is converted and rounded per currency like
+    the total report.
+    """
+    spark = ledger.sparkSession
+    calendar = report_calendar("month", as_of, months)
+    rows = ledger_until(ledger, calendar)
+    period = calendar.index_of(local_day(F.col("local_event_timestamp")))
+    cells = bucket_changes(rows, period, ["price_id", "currency"])
+    labelled = cells.join(price_intervals(prices), "price_id", "left").select(
+        F.coalesce(F.col("recurring_interval"), F.lit("unknown")).alias("recurring_interval"),
+        "recurring_interval_count", "currency", "p", "change")
+    changes = bucket_changes(labelled, F.col("p"), [*INTERVAL_KEYS, "currency"], "change")
+    dense = dense_balances(changes, [*INTERVAL_KEYS, "currency"], calendar.n)
+    rates = period_rates(spark, fx, calendar)
+    values = sum_converted(convert_long(dense, period_rate_rows(rates, currency)),
+                           [*INTERVAL_KEYS, "p"])
+    info = rates.select("p", "period_end", "fx_present")
+    # The period table holds one row per month end.
+    return values.join(F.broadcast(info), "p").where("fx_present").select(
+        F.col("period_end").alias("month_end"), *INTERVAL_KEYS,
+        minor_to_decimal(F.col("amount")).alias(f"total_mrr_in_{currency}"))
+
+
 def mrr_by_price_gap(ledger, fx, products, prices, as_of, months=24,
                      currency="usd") -> DataFrame:
     """Per month end, the part of the total that the labelled by-price report leaves out."""

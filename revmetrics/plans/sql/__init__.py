@@ -52,6 +52,8 @@ ORACLES = {
     "active_subscription_items_monthly": ("paying_items_at_month_ends", {}),
     "unlabelled_ledger_rows": ("unlabelled_rows_with_reason", {}),
     "ledger_quality_summary": ("ledger_check_counts", {}),
+    "mrr_by_interval_monthly": ("mrr_per_billing_interval", {}),
+    "mrr_net_revenue_retention": ("cohort_net_revenue_retention", {}),
 }
 
 
