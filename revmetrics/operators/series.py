@@ -97,6 +97,14 @@ def series_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar,
         # by series whatever the size of either side.
         changes = changes.join(labels.select(*keys).hint("shuffle_hash"), keys, "left_semi")
     running = running_balance(changes, [*keys, "currency"], n)
+    if include_unstarted:
+        # The earliest change row of each series (by period, then currency)
+        # opens it; the NULL rows before each start branch off the windowed
+        # rows. ``change`` is part of the comparison so that both branches
+        # read the same aggregated columns and share the ledger's exchange.
+        row = F.struct("p", "currency", "change")
+        running = running.withColumn(
+            "_opens", F.min(row).over(Window.partitionBy(*keys)) == row)
     dense = running.where(F.col("p") < n).select(
         *keys, "currency",
         F.explode(index_range(F.col("p"), F.least(F.col("until"), F.lit(n)) - 1)).alias("p"),
@@ -105,14 +113,7 @@ def series_amounts(ledger: DataFrame, fx: DataFrame, calendar: Calendar,
     converted = convert_long(dense, period_rate_rows(rates, target), rounded)
     values = sum_converted(converted, [*keys, "p"], rounded)
     if include_unstarted:
-        # The earliest change row of each series opens it; the periods before
-        # it get NULL rows. Taken from the same windowed rows as the balances,
-        # so the ledger is scanned and shuffled once (``change`` as the last
-        # sort key keeps both branches' inputs identical for exchange reuse).
-        w_series = Window.partitionBy(*keys).orderBy("p", "currency", "change")
-        first = running.withColumn("_nth", F.row_number().over(w_series)).where(
-            F.col("_nth") == 1)
-        empty = first.select(
+        empty = running.where("_opens").select(
             *keys, F.explode(index_range(F.lit(0), F.least(F.col("p"), F.lit(n)) - 1)).alias("p"),
             F.lit(None).cast("long" if rounded else "double").alias("amount"))
         values = values.unionByName(empty)
