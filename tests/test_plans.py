@@ -53,3 +53,16 @@ def test_series_window_runs_after_aggregation(spark, data_dir):
         below = block.split("\n", 1)[1]
         first_op = next(line for line in below.splitlines() if line.strip())
         assert "FileScan" not in first_op
+
+
+def test_series_starts_reuse_the_ledger_exchange(spark, data_dir):
+    from revmetrics.plans.by_series import mrr_by_price
+    from revmetrics.sources.tables import BillingTables
+    t = BillingTables(spark, f"{data_dir}/sf0.001")
+    df = mrr_by_price(t.ledger, t.fx, t.products, t.prices, "2026-07-01", 24, "day")
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert "isFinalPlan=true" in final
+    # The balances and the NULL rows before each series start read one shuffle of the ledger.
+    assert len(re.findall(r"FileScan parquet \[local_event_timestamp", final)) == 1
+    assert "ReusedExchange" in final
