@@ -8,6 +8,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 import revmetrics.jobs as jobs
 from revmetrics.plans import by_series, cohorts
 from tests import fixture_ledger as fx9
@@ -95,8 +97,9 @@ def _sf(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def test_intervals_match_total_within_rounding(spark):
-    folder = _sf("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_intervals_match_total_within_rounding(spark, name):
+    folder = _sf(name)
     total = {r.month_end: r.total_mrr_in_usd for r in jobs.mrr_monthly(spark, folder).collect()}
     parts = {}
     for r in jobs.mrr_by_interval_monthly(spark, folder).collect():
@@ -107,8 +110,9 @@ def test_intervals_match_total_within_rounding(spark):
         assert abs(sum(amounts) - total[day]) <= Decimal("0.01") * len(amounts) * 10 / 2
 
 
-def test_top_movers_match_brute_force(spark):
-    folder = _sf("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_top_movers_match_brute_force(spark, name):
+    folder = _sf(name)
     by_price = jobs.mrr_by_price_monthly(spark, folder).collect()
     ends = sorted({r.month_end for r in by_price})
     prev_end, last_end = ends[-2], ends[-1]
