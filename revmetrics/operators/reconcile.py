@@ -48,12 +48,13 @@ def verdict(actual: DataFrame, expected: DataFrame, name: str | None = None) ->
     unmatched either way. ``exceptAll`` keeps repeats, so multiplicity counts.
     """
     same_columns = list(actual.columns) == list(expected.columns)
-    if same_columns:
-        counts = expected.exceptAll(actual).agg(F.count("*").alias("n_missing")).crossJoin(
-            actual.exceptAll(expected).agg(F.count("*").alias("n_extra")))
-    else:
-        counts = expected.agg(F.count("*").alias("n_missing")).crossJoin(
-            actual.agg(F.count("*").alias("n_extra")))
+    missing, extra = ((expected.exceptAll(actual), actual.exceptAll(expected)) if same_columns
+                      else (expected, actual))
+    none = F.lit(None).cast("long")
+    # One row per side, folded into one row.
+    counts = missing.agg(F.count("*").alias("n_missing"), none.alias("n_extra")).unionByName(
+        extra.agg(none.alias("n_missing"), F.count("*").alias("n_extra"))).agg(
+        F.max("n_missing").alias("n_missing"), F.max("n_extra").alias("n_extra"))
     ok = F.lit(same_columns) & (F.col("n_missing") == 0) & (F.col("n_extra") == 0)
     cols = [F.when(ok, "success").otherwise("fail").alias("status"),
             F.col("n_missing").cast("long").alias("n_missing"),

@@ -184,8 +184,12 @@ def ledger_quality(ledger: DataFrame, products: DataFrame, prices: DataFrame,
                      F.col("n_rows"))).alias("product_mismatch"),
         F.sum(F.when(F.col("product_id").isNotNull() & ~F.col("product_known"),
                      F.col("n_rows"))).alias("unknown_product"))
-    # Two one-row aggregates.
-    wide = counts.crossJoin(catalog)
+    # Two one-row aggregates, each padded with the other's columns as NULL,
+    # folded into one row.
+    cols = counts.columns + catalog.columns
+    padded = [df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("long").alias(c)
+                          for c in cols]) for df in (counts, catalog)]
+    wide = padded[0].unionByName(padded[1]).agg(*[F.max(c).alias(c) for c in cols])
     stack = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in QUALITY_CHECKS)
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, n)")
 
