@@ -27,15 +27,18 @@ def mrr_forecast(ledger: DataFrame, fx: DataFrame, as_of, months: int = 24, hori
     history = total_amounts(ledger, fx, calendar, target=currency).where(
         F.col("amount").isNotNull()).select(F.col("p").cast("double").alias("x"),
                                             F.col("amount").cast("double").alias("y"))
+    # One pass over the (bounded) history; the centred sums give the residual
+    # spread without a second pass: SSE = Syy - Sxy^2 / Sxx.
     fit = history.agg(F.regr_slope("y", "x").alias("slope"),
                       F.regr_intercept("y", "x").alias("intercept"),
-                      F.count("*").alias("n_history"))
-    resid = history.crossJoin(fit).agg(
-        F.sqrt(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))
-               / F.greatest(F.count("*") - 2, F.lit(1))).alias("sigma"))
+                      F.count("*").alias("n_history"),
+                      F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"),
+                      F.regr_syy("y", "x").alias("syy"))
+    sse = F.when(F.col("sxx") > 0, F.greatest(
+        F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0)))
+    sigma = F.sqrt(sse / F.greatest(F.col("n_history") - 2, F.lit(1)))
     future_p = F.explode(F.sequence(F.lit(calendar.n), F.lit(calendar.n + horizon - 1)))
-    # fit and resid are one row each.
-    ahead = fit.crossJoin(resid).select("*", future_p.alias("p"))
+    ahead = fit.select("*", sigma.alias("sigma"), future_p.alias("p"))
     point = F.col("intercept") + F.col("slope") * F.col("p")
     band = F.lit(2.0) * F.coalesce(F.col("sigma"), F.lit(0.0))
     return ahead.select(
