@@ -36,12 +36,14 @@ def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Shared folder for intermediate tables and job outputs.
 
     An explicit path wins. Otherwise the folder named by the session's
-    ``spark.checkpoint.dir`` is used, so every executor and a restarted driver
-    see the same files.
+    ``spark.checkpoint.dir`` is used (or, where that is unset, the folder
+    given to ``SparkContext.setCheckpointDir``), so every executor and a
+    restarted driver see the same files.
     """
     if explicit:
         return explicit.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
     if not configured:
         raise RuntimeError(
             "no work folder: pass a path or set spark.checkpoint.dir to a shared folder")
