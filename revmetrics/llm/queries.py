@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmetrics.llm.bpe import bpe_encode
+from revmetrics.llm.host_rules import COUNTS, host_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it and its source are good enough to keep."""
+    return host_rules(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *COUNTS, "base_failed", "kept", "host_rejected")

@@ -1,4 +1,4 @@
-"""Arrow batch helpers shared by the operators that run Python inside tasks."""
+"""Helpers shared by the operators: Arrow batches, stored tables, bound expressions."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revmetrics.session import fresh_dir
+
 # Rows per Arrow batch: bounds a Python worker's memory when texts are long.
 BATCH_ROWS = 1000
 # Bytes of text after which a task hands on what it has made so far.
@@ -61,3 +63,20 @@ def list_array(values: np.ndarray, lengths: list[int], kind: pa.DataType) -> pa.
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table into the session's shared work folder and read it back.
+
+    What follows starts from the files, so a lost executor costs no more than
+    rereading them, and nothing upstream is computed twice.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
