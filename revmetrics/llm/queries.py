@@ -6,17 +6,31 @@ document, with digests in place of long results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmetrics.llm.bpe import bpe_encode
+from revmetrics.llm.byte_cnn import identify_language, train_languages
 from revmetrics.llm.host_rules import COUNTS, host_rules
+from revmetrics.llm.katz import score_texts, train_katz
+from revmetrics.llm.line_chunks import drop_repeated_chunks
+from revmetrics.llm.minhash_join import near_duplicates
+from revmetrics.llm.phrase_index import contamination
+from revmetrics.llm.subword_quality import score_quality, train_quality
+
+# A document is good from this score on.
+MIN_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _remainder(column: str, parts: int) -> Column:
+    """A fixed split of documents by a checksum of their ids."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % parts
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BPE token count of every document, with digests of its ids and of the decoded text."""
     coded = bpe_encode(_table(spark, tables_dir, "documents"))
@@ -30,3 +44,48 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of every document and whether it and its source are good enough to keep."""
     return host_rules(_table(spark, tables_dir, "documents")).select(
         "doc_id", *COUNTS, "base_failed", "kept", "host_rejected")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat a benchmark passage, and whether they spoil it."""
+    found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, on four-word shingles."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return drop_repeated_chunks(_table(spark, tables_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    model = train_languages(docs.where(_remainder("doc_id", 5) != 0))
+    return identify_language(docs, model).select(
+        F.col("id").alias("doc_id"), (_remainder("id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out from training."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    labelled = docs.where(_remainder("doc_id", 5) != 0).select("doc_id", "text").join(
+        labels.select("doc_id", "quality"), "doc_id")
+    return score_quality(docs, train_quality(labelled)).select(
+        "doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Katz score of every document; a seventh of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    model = train_katz(docs.where(_remainder("doc_id", 7) != 2))
+    return score_texts(docs, model).select(
+        "doc_id", (_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
