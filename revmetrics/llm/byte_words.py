@@ -16,7 +16,9 @@ import pyarrow as pa
 BLOCK = 1 << 19
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
+# A random number for each byte, and the same with A-Z taken as a-z.
+BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+WORD_CODES = BYTE_CODES[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -53,6 +55,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def prefix_sums(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of ``data`` follows, as in ``run_hashes``."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    power = powers(BLOCK if len(data) <= BLOCK else 1 << len(data).bit_length())[0]
+    np.cumsum(codes[data] * power[:len(data)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs from ``start`` to before ``end``; equal runs have equal hashes wherever they stand."""
+    inverse = powers(BLOCK if len(sums) <= BLOCK + 1 else 1 << (len(sums) - 1).bit_length())[1]
+    return mixed((sums[end] - sums[start]) * inverse[start])
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column without nulls laid end to end, and its texts' offsets."""
     column = column.cast(pa.large_binary())
@@ -97,11 +113,7 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     while k < len(start):
         low = start[k]
         stop = max(k + 1, int(np.searchsorted(end, low + BLOCK, side="right")))
-        size = int(end[stop - 1] - low)
-        power, inverse = powers(BLOCK if size <= BLOCK else 1 << size.bit_length())
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_CODES[data[low:low + size]] * power[:size], out=sums[1:])
-        a, b = start[k:stop] - low, end[k:stop] - low
-        hashes[k:stop] = mixed((sums[b] - sums[a]) * inverse[a])
+        sums = prefix_sums(data[low:end[stop - 1]], WORD_CODES)
+        hashes[k:stop] = run_hashes(sums, start[k:stop] - low, end[k:stop] - low)
         k = stop
     return hashes

@@ -16,6 +16,7 @@ from revmetrics.llm.katz import score_texts, train_katz
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
 from revmetrics.llm.phrase_index import contamination
+from revmetrics.llm.repeated_bytes import drop_repeated_bytes
 from revmetrics.llm.subword_quality import score_quality, train_quality
 
 # A document is good from this score on.
@@ -89,3 +90,9 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", (_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice."""
+    return drop_repeated_bytes(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
