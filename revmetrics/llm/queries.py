@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revmetrics.llm.bpe import bpe_encode
 from revmetrics.llm.byte_cnn import identify_language, train_languages
 from revmetrics.llm.host_rules import COUNTS, host_rules
+from revmetrics.llm.html_tree import extract_text, labelled_pages, train_page_model
 from revmetrics.llm.katz import score_texts, train_katz
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
@@ -96,3 +97,10 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice."""
     return drop_repeated_bytes(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, by the model of the labelled pages that come with the library."""
+    pages = _table(spark, tables_dir, "pages").withColumn("page", F.struct("page_id", "url"))
+    found = extract_text(pages, train_page_model(labelled_pages(spark)), id_col="page")
+    return found.select("page_id.*", "text", F.length("text").cast("long").alias("n_chars"))
