@@ -7,8 +7,10 @@ of common values are skipped. Pairs that meet are retained if their whole
 signatures match often enough, and linked once their full shingle sets agree.
 
 A list of near copies is not expanded into pairs. Every round compares each of
-its members with one leader, and documents already in one group need no further
-comparison; the last round compares what is still apart.
+its members with one leader, a document that shares most of its values, and
+documents already in one group need no further comparison. The last round
+compares what is still apart, less the members of long lists that have too many
+shingles of their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ COORDINATES = 64
 # A pair at a similarity of 0.8 matches in 51 coordinates on average and in fewer than 36 once in 100,000 times.
 MIN_MATCHES = 36
 LEADER_ROUNDS = 3
+# In the last round, members of longer lists are first checked for shingles of their own.
+SHORT_LIST = 32
 # Counters that rank signature values by frequency; their number does not depend on the data.
 COUNTERS = 1 << 18
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -111,18 +115,48 @@ def postings(classes: DataFrame) -> DataFrame:
 def leader_pairs(lists: DataFrame, seed: int) -> DataFrame:
     """Pair the members of every posting list with one of them, if they are in different groups."""
     leaders = lists.groupBy("post").agg(
-        F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node", "root")).alias("lead"),
+        F.max(F.struct("n_posts", F.xxhash64("node", F.lit(seed)), "node", "root")).alias("lead"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     met = lists.join(leaders.select("post", "lead"), "post").where("root != lead.root")
     return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
 
 
-def remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of one posting list that are still in different groups."""
-    apart = lists.groupBy("post").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = lists.join(apart.select("post"), "post", "left_semi")
-    right = left.select("post", F.col("node").alias("b"), F.col("root").alias("other"))
-    return left.join(right, "post").where("root != other and node < b").select(F.col("node").alias("a"), "b")
+def remaining_pairs(lists: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of one posting list that are still in different groups and could be similar.
+
+    Sets of n and m shingles with the wanted similarity s have at least
+    s / (1 + s) * (n + m) in common, and none of these occurs in one document only.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in sliced(batches, limit=1_000_000):
+            sets = shingle_sets(rows.column("text"), size)
+            nodes = np.repeat(rows.column("node").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(nodes)],
+                                             names=["shingle", "node"])
+
+    sizes = lists.groupBy("post").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+        F.min("n_shingles").alias("least")).where("low != high")
+    apart = stored(lists.join(sizes.select("post", "n", "least"), "post"), "lists-apart")
+    few = apart.where(F.col("n") <= SHORT_LIST).select("post", "node", "root")
+    other = few.select("post", F.col("node").alias("b"), F.col("root").alias("other"))
+    pairs = few.join(other, "post").where("root != other and node < b").select(F.col("node").alias("a"), "b")
+
+    many = apart.where(F.col("n") > SHORT_LIST)
+    found = map_arrow(texts.join(many.select("node").distinct(), "node", "left_semi"), shingles, "shingle long, node long")
+    own = found.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(
+        F.count("*").alias("n_own"))
+    needed = similarity / (1 + similarity) - 1e-9
+    many = many.join(own, "node", "left").withColumn("n_common", F.col("n_shingles") - F.coalesce("n_own", F.lit(0))).where(
+        F.col("n_common") >= needed * (F.col("n_shingles") + F.col("least")))
+    many = stored(many.join(many.groupBy("node").agg(F.collect_list("post").alias("posts")), "node"), "long-lists")
+    x, y = many.alias("x"), many.alias("y")
+    # a pair counts in the first list that it shares, not in all of them
+    return pairs.unionByName(x.join(y, (F.col("x.post") == F.col("y.post")) & (F.col("x.root") != F.col("y.root")) & (
+        F.col("x.node") < F.col("y.node")) & (
+        F.least("x.n_common", "y.n_common") >= needed * (F.col("x.n_shingles") + F.col("y.n_shingles"))) & (
+        F.array_min(F.array_intersect("x.posts", "y.posts")) == F.col("x.post"))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -161,12 +195,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = stored(signatures(docs, shingle_words), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"),
-        F.first("signature").alias("signature"))
+        F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     posted = stored(postings(classes), "postings")
     shared = posted.groupBy("post").count().where("count > 1")
     lists = stored(posted.join(shared.select("post"), "post", "left_semi"), "posting-lists")
+    sizes = lists.groupBy("node").agg(F.count("*").alias("n_posts")).join(classes.select("node", "n_shingles"), "node")
+    lists = stored(lists.join(sizes, "node"), "posting-lists")
     members = classes.join(lists.select("node").distinct(), "node", "left_semi").select("node", "text_hash")
     texts = stored(docs.select("text_hash", "text").join(members.hint("shuffle_hash"), "text_hash")
                    .dropDuplicates(["node"]).select("node", "text"), "member-texts")
@@ -175,7 +211,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     for step in range(LEADER_ROUNDS + 1):
         grouped = lists.withColumn("root", F.col("node")) if roots is None else lists.join(
             roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = leader_pairs(grouped, step) if step < LEADER_ROUNDS else remaining_pairs(grouped)
+        pairs = (leader_pairs(grouped, step) if step < LEADER_ROUNDS
+                 else remaining_pairs(grouped, texts, shingle_words, similarity))
         found = stored(confirmed(pairs, classes, texts, shingle_words, similarity), "near-links")
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links)
