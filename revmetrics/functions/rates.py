@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RAW_MAP = "map<string,string>"
+NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
 def numeric_rates(json_text: Column) -> Column:
@@ -20,7 +21,7 @@ def numeric_rates(json_text: Column) -> Column:
     whole map, which a direct ``map<string,double>`` parse would do.
     """
     raw = F.from_json(json_text, RAW_MAP)
-    as_double = F.transform_values(raw, lambda _k, v: v.try_cast("double"))
+    as_double = F.transform_values(raw, lambda _k, v: F.when(v.rlike(NUMBER), v.try_cast("double")))
     return F.map_filter(as_double, lambda _k, v: v.isNotNull() & ~F.isnan(v))
 
 

@@ -376,6 +376,7 @@ def main(argv=None) -> int:
     parser.add_argument("--as-of", default=None)
     parser.add_argument("--months", type=int, default=None)
     parser.add_argument("--output", required=True, help="where to store the result table")
+    parser.add_argument("--sql", default=None, help="statement for adhoc_sql")
     args = parser.parse_args(argv)
     spark = build_session(f"revmetrics-{args.job}")
     fn = JOBS[args.job]
@@ -385,6 +386,8 @@ def main(argv=None) -> int:
         kwargs["as_of"] = args.as_of
     if args.months is not None and "months" in code:
         kwargs["months"] = args.months
+    if args.sql and "sql" in code:
+        kwargs["sql"] = args.sql
     if "output" in code:
         fn(spark, args.tables, output=args.output, **kwargs)
     else:

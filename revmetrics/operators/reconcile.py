@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,8 @@ def diff(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFra
     Returns ``(keys..., kind, column, actual, expected)`` with ``kind``
     ``missing`` (key only in expected), ``extra`` (key only in actual) or
     ``unequal`` (one row per differing column, compared NULL-safely as text).
+    A missing or extra row shows the side that exists: its value, or a JSON
+    object of its values if there are several columns.
     One full outer join on the keys; no row is collected.
     """
     keys = list(keys)
@@ -31,12 +33,16 @@ def diff(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFra
     unequal = joined.where(both).select(*keys, F.explode(cells).alias("cell")).select(
         *keys, F.lit("unequal").alias("kind"), F.col("cell.column").alias("column"),
         F.col("cell.actual").alias("actual"), F.col("cell.expected").alias("expected"))
+
+    def shown(side: str) -> Column:
+        cells = [F.col(f"_{side}_{c}").alias(c) for c in values]
+        present = F.col("_in_actual" if side == "a" else "_in_expected").isNotNull()
+        return F.when(present, cells[0] if len(cells) == 1 else F.to_json(F.struct(*cells)))
+
     one_side = joined.where(~both).select(
         *keys,
         F.when(F.col("_in_actual").isNull(), "missing").otherwise("extra").alias("kind"),
-        F.lit(None).cast("string").alias("column"),
-        F.lit(None).cast("string").alias("actual"),
-        F.lit(None).cast("string").alias("expected"))
+        F.lit(None).cast("string").alias("column"), shown("a").alias("actual"), shown("e").alias("expected"))
     return unequal.unionByName(one_side)
 
 

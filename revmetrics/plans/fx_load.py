@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revmetrics.plans.fx import fx_rate_maps
-from revmetrics.sources.upsert import upsert_partitions
+from revmetrics.sources.versions import VersionedTable
 
 
 def load_fx_rates(fx: DataFrame, table_dir: str) -> None:
-    """Upsert ``(date, rates)`` into a rates table partitioned by year.
+    """Upsert ``(date, rates)`` into the rates table.
 
     A re-delivered day replaces the stored one; other days are untouched.
     """
-    rates = fx_rate_maps(fx).withColumn("year", F.year("date").cast("int"))
-    upsert_partitions(rates, table_dir, ["date"], "year")
+    VersionedTable(fx.sparkSession, table_dir).upsert(fx_rate_maps(fx).select("date", "rates"), ["date"])
 
 
 def read_fx_rates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("date", "rates")
+    return VersionedTable(spark, table_dir).read("date date, rates map<string,double>")

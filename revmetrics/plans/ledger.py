@@ -99,12 +99,12 @@ def mrr_movements(ledger: DataFrame, as_of, months: int = 24) -> DataFrame:
 def repeated_ids(ledger: DataFrame) -> DataFrame:
     """Event ids delivered more than once: ``(id, copies, identical)``.
 
-    Two aggregations: rows are first counted per distinct whole row (partially
-    aggregated, so copies collapse before the shuffle), then per id.
+    Two aggregations, per distinct whole row and then per id, share one
+    shuffle by id.
     ``identical`` is true when all copies are equal in every column.
     """
     cols = ledger.columns
-    variants = ledger.groupBy(*cols).agg(F.count("*").alias("n"))
+    variants = ledger.repartition("id").groupBy(*cols).agg(F.count("*").alias("n"))
     return variants.groupBy("id").agg(
         F.sum("n").alias("copies"), (F.count("*") == 1).alias("identical")).where(
         F.col("copies") >= 2)

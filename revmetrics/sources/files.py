@@ -31,3 +31,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, hpath = _fs_and_path(spark, folder)
+    fs.delete(hpath, True)

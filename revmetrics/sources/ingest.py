@@ -22,10 +22,10 @@ LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 
 
 def ingest_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int = 8, wait: bool = True):
+                  max_batch_bytes: int = 64 * 2**30, wait: bool = True):
     """Append the files landed since the last run to the table at ``table_dir``."""
     stream = (spark.readStream.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+              .option("maxBytesPerTrigger", max_batch_bytes).parquet(landing_dir)
               .withColumn("_file", F.col("_metadata.file_path")))
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +36,8 @@ def ingest_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpo
         out = batch.select(*LEDGER_COLUMNS,
                            (F.year(day) * 100 + F.month(day)).cast("int").alias("event_month"),
                            F.lit(batch_id).cast("long").alias("ingest_batch"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # a month's rows meet in a few tasks, so each batch adds a few files to it
+        (out.repartition("event_month", F.pmod(F.xxhash64("id"), F.lit(8))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_month", "ingest_batch").parquet(table_dir))
 
     query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)

@@ -36,6 +36,7 @@ def read_result_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).option("emptyValue", "").option("mode", "FAILFAST")
+            .option("enforceSchema", False)  # other names or another order in the header fail the read
             .csv(path))
     # The CSV parser reads an empty field as NULL; in these files an empty
     # field always stands for an empty value.

@@ -1,87 +1,75 @@
 """A daily balance table kept current batch by batch.
 
 Instead of recomputing history, each landed batch is reduced to its daily
-changes per currency, turned into a dense running delta over the report
-window (a late row restates every later day of its currency), and merged
-with the previous version of the table. The table holds one row per window
-day and ledger currency, so it stays small whatever the ledger's size.
-
-Each batch writes a new version folder named after the batch id; a version
-counts only once Spark's ``_SUCCESS`` marker is in it. A replayed batch whose
-version is committed is skipped, and a half-written one is rewritten, so a
-restart resumes from the last committed batch.
+changes per currency, turned into a running delta (a late row restates every
+later day of its currency), and merged with the previous version of the table.
+The table is keyed by date and currency and reaches to the last event day seen,
+so a later report window finds its days in it. It stays small whatever the
+ledger's size.
+
+Every batch commits a complete version; a replayed batch is skipped, and a
+restart resumes from the last committed one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmetrics.functions.calendar import Calendar
 from revmetrics.functions.time import local_day
 from revmetrics.operators.balances import bucket_changes, dense_balances
-from revmetrics.sources.files import is_committed, list_names
-from revmetrics.streaming.ledger_stream import read_ledger_stream
+from revmetrics.sources.versions import VersionedTable
+from revmetrics.streaming.ledger_stream import MAX_BATCH_BYTES, read_ledger_stream
 
-TABLE_SCHEMA = "currency string, p int, mrr bigint"
+BALANCES = "date date, currency string, mrr bigint"
 
 
-def _version_name(batch_id: int) -> str:
-    return f"v{batch_id:010d}"
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (older than batch ``before`` if given)."""
-    names = [n for n in list_names(spark, table_dir) if n.startswith("v")]
-    if before is not None:
-        names = [n for n in names if n < _version_name(before)]
-    for name in reversed(names):
-        folder = f"{table_dir.rstrip('/')}/{name}"
-        if is_committed(spark, folder):
-            return folder
-    return None
-
-
-def merge_batch(previous: DataFrame | None, batch: DataFrame, calendar: Calendar) -> DataFrame:
+def merge_batch(previous: DataFrame, batch: DataFrame, calendar: Calendar) -> DataFrame:
     """New table version: previous balances plus the batch's running deltas.
 
+    Days after the previous version's last one start from its last balance.
     ``mrr`` stays NULL for a day before the currency's first row.
     """
-    n = calendar.n
-    period = calendar.index_of(local_day(F.col("local_event_timestamp")))
-    changes = bucket_changes(batch, period, ["currency"])
-    delta = dense_balances(changes, ["currency"], n).withColumnRenamed("balance", "delta")
-    currencies = changes.select("currency")
-    if previous is not None:
-        currencies = currencies.unionByName(previous.select("currency"))
-    grid = currencies.distinct().select(
-        "currency", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("p"))
-    merged = grid.join(delta, ["currency", "p"], "left")
-    if previous is not None:
-        merged = merged.join(previous, ["currency", "p"], "left")
-    else:
-        merged = merged.withColumn("mrr", F.lit(None).cast("long"))
-    value = F.when(F.col("mrr").isNull() & F.col("delta").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("mrr"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
-    return merged.select("currency", "p", value.cast("long").alias("mrr"))
+    day = local_day(F.col("local_event_timestamp"))
+    last = max(filter(None, [calendar.last_end, batch.agg(F.max(day)).first()[0], previous.agg(F.max("date")).first()[0]]))
+    days = Calendar("day", calendar.first_end, (last - calendar.first_end).days + 1)
+    changes = bucket_changes(batch, days.index_of(day), ["currency"])
+    delta = dense_balances(changes, ["currency"], days.n).select(
+        "currency", days.end_of(F.col("p")).alias("date"), F.col("balance").alias("delta"))
+    currencies = changes.select("currency").unionByName(previous.select("currency")).distinct()
+    grid = currencies.select("currency", F.explode(F.sequence(F.lit(days.first_end), F.lit(last))).alias("date"))
+    so_far = Window.partitionBy("currency").orderBy("date")
+    merged = grid.join(delta, ["currency", "date"], "left").join(previous, ["currency", "date"], "left").withColumn(
+        "mrr", F.last("mrr", ignorenulls=True).over(so_far))
+    value = F.when(F.col("mrr").isNotNull() | F.col("delta").isNotNull(),
+                   F.coalesce("mrr", F.lit(0)) + F.coalesce("delta", F.lit(0)))
+    return merged.select("date", "currency", value.cast("long").alias("mrr"))
 
 
 def maintain_daily_balances(spark: SparkSession, source_dir: str, table_dir: str,
                             checkpoint_dir: str, calendar: Calendar,
-                            max_files_per_trigger: int | None = 1, wait: bool = True):
-    """Merge every landed batch into the versioned balance table at ``table_dir``."""
+                            max_batch_bytes: int = MAX_BATCH_BYTES, wait: bool = True):
+    """Merge every landed batch into the versioned balance table at ``table_dir``.
+
+    ``calendar`` may move on between runs, but not begin earlier than before.
+    """
     if calendar.n <= 0:
         raise ValueError("the balance window is empty")
+    table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir.rstrip('/')}/{_version_name(batch_id)}"
-        if is_committed(spark, target):
+        if (table.latest(before=batch_id + 1) or -1) == batch_id:
             return
-        base = latest_version(spark, table_dir, before=batch_id)
-        previous = spark.read.schema(TABLE_SCHEMA).parquet(base) if base else None
-        merge_batch(previous, batch, calendar).write.mode("overwrite").parquet(target)
-
-    query = (read_ledger_stream(spark, source_dir, max_files_per_trigger).writeStream
+        base = table.latest(before=batch_id)
+        previous = spark.createDataFrame([], BALANCES) if base is None else table.read(BALANCES, base)
+        batch = batch.select("local_event_timestamp", "currency", "mrr_change").persist()
+        try:
+            table.write(merge_batch(previous, batch, calendar), batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (read_ledger_stream(spark, source_dir, max_batch_bytes).writeStream
              .foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     if wait:
@@ -90,9 +78,6 @@ def maintain_daily_balances(spark: SparkSession, source_dir: str, table_dir: str
 
 
 def read_daily_balances(spark: SparkSession, table_dir: str, calendar: Calendar) -> DataFrame:
-    """The newest committed version as ``(date, currency, mrr)``."""
-    base = latest_version(spark, table_dir)
-    if base is None:
-        return spark.createDataFrame([], "date date, currency string, mrr bigint")
-    return spark.read.schema(TABLE_SCHEMA).parquet(base).select(
-        calendar.end_of(F.col("p")).alias("date"), "currency", "mrr")
+    """The days of ``calendar`` in the newest committed version, as ``(date, currency, mrr)``."""
+    return VersionedTable(spark, table_dir).read(BALANCES).where(
+        F.col("date").between(F.lit(calendar.first_end), F.lit(calendar.last_end)))

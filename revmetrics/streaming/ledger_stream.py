@@ -6,12 +6,12 @@ stream with the declared schema:
 - ``stream_daily_changes`` keeps the exact net change and row count per
   merchant-local day and currency. Late rows update their day whenever they
   land. The streaming state holds one row per day and currency (bounded by
-  the calendar), each micro-batch upserts the days it changed into a table
-  partitioned by month, and the checkpoint makes a restart resume without
-  losing or double counting rows (a replayed batch rewrites the same totals).
+  the calendar), each micro-batch upserts the days it changed as a new
+  complete version of the table, and the checkpoint makes a restart resume
+  without losing or double counting rows (a replayed batch is skipped).
 - ``stream_daily_changes_watermarked`` finalises each day once the event-time
   watermark has passed it by the lateness allowance, appends it exactly once
-  through the file sink, and drops rows that arrive later than that.
+  through the file sink, and drops rows that landed later than that.
 """
 
 from __future__ import annotations
@@ -21,39 +21,36 @@ from pyspark.sql import functions as F
 
 from revmetrics.functions.time import local_day, utc_day, wall_clock_instant
 from revmetrics.sources.schemas import LEDGER_SCHEMA
-from revmetrics.sources.upsert import upsert_partitions
+from revmetrics.sources.versions import VersionedTable
 
 DAY_KEYS = ["date", "currency"]
+DAY_CHANGES = "date date, currency string, mrr_change_on_day bigint, n_rows bigint"
+# Input of one micro-batch at most, so that a long backlog is worked off in steps that fit the cluster.
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_ledger_stream(spark: SparkSession, source_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The landed ledger files as a stream, oldest file first."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
-def _month_key(day):
-    return (F.year(day) * 100 + F.month(day)).cast("int")
+    return (spark.readStream.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
+            .option("maxBytesPerTrigger", max_batch_bytes).parquet(source_dir))
 
 
 def stream_daily_changes(spark: SparkSession, source_dir: str, table_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+                         checkpoint_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES,
                          wait: bool = True):
     """Keep ``(date, currency, mrr_change_on_day, n_rows)`` current in ``table_dir``.
 
     Processes every file landed so far (``availableNow``) and stops; run it
     again whenever new files land. Returns the streaming query handle.
     """
-    rows = read_ledger_stream(spark, source_dir, max_files_per_trigger)
+    rows = read_ledger_stream(spark, source_dir, max_batch_bytes)
+    table = VersionedTable(spark, table_dir)
     days = rows.groupBy(local_day(F.col("local_event_timestamp")).alias("date"), "currency").agg(
         F.sum("mrr_change").alias("mrr_change_on_day"), F.count("*").alias("n_rows"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        updates = batch.withColumn("month", _month_key(F.col("date")))
-        upsert_partitions(updates, table_dir, DAY_KEYS, "month")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, DAY_KEYS, batch_id)
 
     query = (days.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -63,21 +60,23 @@ def stream_daily_changes(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_daily_changes_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("date", "currency", "mrr_change_on_day", "n_rows")
+    return VersionedTable(spark, table_dir).read(DAY_CHANGES)
 
 
 def stream_daily_changes_watermarked(spark: SparkSession, source_dir: str, table_dir: str,
-                                     checkpoint_dir: str, lateness: str = "3 days",
-                                     max_files_per_trigger: int | None = 1, wait: bool = True):
-    """Append each finished local day to ``table_dir`` once, after ``lateness``.
+                                     checkpoint_dir: str, lateness_days: int = 3,
+                                     max_batch_bytes: int = MAX_BATCH_BYTES, wait: bool = True):
+    """Append each finished local day to ``table_dir`` once, after ``lateness_days``.
 
     Event time is the merchant wall clock read as an instant, so windows
-    align with local midnights whatever the session time zone. Rows older
-    than the watermark when they arrive are dropped by Spark.
+    align with local midnights whatever the session time zone. A row is late if
+    it landed more than the allowance after its day ended. That is decided from
+    its own ``loaded_at``, so the size of a batch does not change the result.
     """
-    rows = read_ledger_stream(spark, source_dir, max_files_per_trigger).withColumn(
+    rows = read_ledger_stream(spark, source_dir, max_batch_bytes).withColumn(
         "event_time", wall_clock_instant(F.col("local_event_timestamp")))
-    days = (rows.withWatermark("event_time", lateness)
+    closed = F.date_trunc("day", "event_time") + F.make_dt_interval(F.lit(lateness_days + 1))
+    days = (rows.where(F.col("loaded_at") <= closed).withWatermark("event_time", f"{lateness_days} days")
             .groupBy(F.window("event_time", "1 day"), "currency")
             .agg(F.sum("mrr_change").alias("mrr_change_on_day"), F.count("*").alias("n_rows"))
             .select(utc_day(F.col("window.start")).alias("date"), "currency",
@@ -91,5 +90,4 @@ def stream_daily_changes_watermarked(spark: SparkSession, source_dir: str, table
 
 
 def read_watermarked_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = "date date, currency string, mrr_change_on_day bigint, n_rows bigint"
-    return spark.read.schema(schema).parquet(table_dir)
+    return spark.read.schema(DAY_CHANGES).parquet(table_dir)

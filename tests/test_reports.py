@@ -75,7 +75,7 @@ def test_diff_and_verdict(spark):
                                       ("c", None)], schema)
     got = sorted(tuple(r) for r in diff(actual, expected, ["month_end"]).collect())
     assert got == [("b", "unequal", "total_mrr_in_usd", "2.00", "2.50"),
-                   ("d", "missing", None, None, None)]
+                   ("d", "missing", None, None, "4.00")]
     assert tuple(verdict(actual, actual, "same").first()) == ("same", "success", 0, 0)
     assert tuple(verdict(actual, expected, "other").first()) == ("other", "fail", 2, 1)
     twice = actual.unionByName(actual.limit(1))

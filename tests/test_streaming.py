@@ -84,3 +84,47 @@ def test_fx_upsert_replaces_redelivered_days(spark, data_dir, work):
     assert got.count() == fx.count()
     first = got.orderBy("date").first()
     assert first.rates == {"usd": 1.0, "eur": 2.5}
+
+
+def test_incremental_balances_follow_a_moving_window(spark, ledger, work):
+    years = years_of(ledger)
+    land(spark, f"{work}/in", ledger, years[:6])
+    first = Calendar.trailing_days("2026-06-30", 24)
+    incremental.maintain_daily_balances(spark, f"{work}/in", f"{work}/t", f"{work}/cp", first)
+    land(spark, f"{work}/in", ledger, years[6:])
+    for as_of in ("2026-07-01", "2026-08-02"):
+        calendar = Calendar.trailing_days(as_of, 24)
+        incremental.maintain_daily_balances(spark, f"{work}/in", f"{work}/t", f"{work}/cp", calendar)
+        got = incremental.read_daily_balances(spark, f"{work}/t", calendar)
+        assert sorted(got.collect()) == sorted(mrr.mrr_by_currency(ledger, as_of, 24, "day").collect())
+
+
+def test_a_stopped_write_leaves_the_version_before(spark, work):
+    from revmetrics.sources.versions import VersionedTable
+    schema = "k int, v int"
+    table = VersionedTable(spark, f"{work}/t")
+    fails = spark.range(3).selectExpr("int(id) AS k", "int(assert_true(id < 0)) AS v")
+    for version, expected in ((0, []), (1, [(1, 1), (2, 2)])):
+        with pytest.raises(Exception):
+            table.upsert(fails, ["k"], version)
+        assert sorted(map(tuple, VersionedTable(spark, f"{work}/t").read(schema).collect())) == expected
+        table.upsert(spark.createDataFrame([(1, 1 + 8 * version), (2 + version, 2)], schema), ["k"], version)
+        if not version:
+            assert table.latest() == 0
+            expected = [(1, 1), (2, 2)]
+    assert sorted(map(tuple, table.read(schema).collect())) == [(1, 9), (2, 2), (3, 2)]
+
+
+def test_watermarked_days_do_not_depend_on_batches(spark, ledger, work):
+    # invented rows: one on time, one landed long after its day, one that moves the watermark on
+    row = ledger.where("currency = 'usd'").limit(1)
+    for k, (event, loaded, change) in enumerate((
+            ("2025-01-01 10:00:00", "2025-01-02 10:00:00", 5), ("2025-01-01 11:00:00", "2025-02-02 10:00:00", 7),
+            ("2025-03-01 10:00:00", "2025-03-01 20:00:00", 9))):
+        row.withColumns({"local_event_timestamp": F.lit(event).cast("timestamp_ntz"), "loaded_at": F.lit(loaded).cast("timestamp"),
+                         "mrr_change": F.lit(change).cast("long")}).write.parquet(f"{work}/in/{k}")
+    found = []
+    for size in (1, 2**30):
+        ledger_stream.stream_daily_changes_watermarked(spark, f"{work}/in", f"{work}/t{size}", f"{work}/c{size}", max_batch_bytes=size)
+        found.append([(str(r.date), r.mrr_change_on_day, r.n_rows) for r in ledger_stream.read_watermarked_table(spark, f"{work}/t{size}").collect()])
+    assert found == [[("2025-01-01", 5, 1)]] * 2
