@@ -64,17 +64,15 @@ class SubwordClassifier:
         self.vectors = rng.uniform(-1 / VECTOR, 1 / VECTOR, (BUCKETS, VECTOR))
         self.output = np.zeros((VECTOR, 2))
 
-    def train(self, texts: list[np.ndarray], labels: list[int], seed: int = 3) -> None:
-        """One step per text and epoch; the rate falls to zero."""
+    def train(self, bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 3) -> None:
+        """One step per text and epoch; the rate falls to zero. A bag holds a text's buckets and their shares."""
         rng = np.random.default_rng(seed)
-        bags = [np.unique(t, return_counts=True) for t in texts]
-        steps, step = EPOCHS * len(texts), 0
+        steps, step = EPOCHS * len(bags), 0
         for _ in range(EPOCHS):
-            for i in rng.permutation(len(texts)):
+            for i in rng.permutation(len(bags)):
                 rate = RATE * (1 - step / steps)
                 step += 1
-                buckets, counts = bags[i]
-                share = counts / counts.sum()
+                buckets, share = bags[i]
                 mean = share @ self.vectors[buckets]
                 error = _softmax(mean @ self.output)
                 error[labels[i]] -= 1
@@ -92,6 +90,17 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.add.reduceat(table[features], first[:-1]) / np.diff(first)))
 
 
+def _bags(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct buckets and their shares for each text, made from a few texts at a time."""
+    bags = []
+    for k in range(0, len(column), 100):
+        features, first = text_features(column.slice(k, 100))
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            buckets, counts = np.unique(features[a:b], return_counts=True)
+            bags.append((buckets.astype(np.int32), (counts / (b - a)).astype(np.float32)))
+    return bags
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max())
     return x / x.sum()
@@ -111,8 +120,7 @@ def train_quality(docs: DataFrame, *, text_col: str = "text", label_col: str = "
         "draw", "label").limit(sample_rows).toArrow().combine_chunks()
     model = SubwordClassifier()
     if sample.num_rows:
-        features, first = text_features(sample.column("text").combine_chunks())
-        model.train([features[a:b] for a, b in zip(first[:-1], first[1:], strict=True)], sample.column("label").to_pylist())
+        model.train(_bags(sample.column("text").combine_chunks()), sample.column("label").to_pylist())
     return model
 
 
