@@ -18,7 +18,7 @@ from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
 from revmetrics.llm.phrase_index import contamination
 from revmetrics.llm.repeated_bytes import drop_repeated_bytes
-from revmetrics.llm.subword_quality import score_quality, train_quality
+from revmetrics.llm.subword_quality import SAMPLE_ROWS, score_quality, train_quality
 
 # A document is good from this score on.
 MIN_QUALITY = 0.3
@@ -77,8 +77,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the documents is held out from training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    labelled = docs.where(_remainder("doc_id", 5) != 0).select("doc_id", "text").join(
-        labels.select("doc_id", "quality"), "doc_id")
+    # labels are drawn first: SAMPLE_ROWS of them at most meet the texts, which then need no shuffle
+    drawn = labels.where(_remainder("doc_id", 5) != 0).select("doc_id", "quality").orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return score_quality(docs, train_quality(labelled)).select(
         "doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
