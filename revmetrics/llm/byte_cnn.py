@@ -26,6 +26,8 @@ FILTERS = 12
 VECTOR = 8
 # Labelled windows per language that the network learns from at most.
 SAMPLE_PER_LANGUAGE = 1500
+# Slices of a language that are ranked apart before their best rows meet.
+SLICES = 1000
 EPOCHS = 6
 BATCH = 64
 UNKNOWN = "und"
@@ -128,9 +130,13 @@ def train_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str =
     rows = rows.withColumn("draw", F.xxhash64("text"))
     # a window from anywhere in the text
     start = F.pmod("draw", F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy("draw")
-    sample = rows.select("lang", "draw", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("text")).withColumn(
-        "n", F.row_number().over(order)).where(F.col("n") <= per_language).select("lang", "text").toArrow().to_pydict()
+    drawn = rows.select("lang", "draw", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("text"),
+                        (F.monotonically_increasing_id() % SLICES).alias("slice"))
+    # no task ranks a whole language, however common it is or however often one text repeats
+    for keys in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("draw")
+        drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    sample = drawn.select("lang", "text").toArrow().to_pydict()
     languages = sorted(set(sample["lang"]))
     model = ByteCnn.fresh(languages)
     if languages:
