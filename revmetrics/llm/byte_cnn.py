@@ -132,7 +132,7 @@ def train_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str =
     start = F.pmod("draw", F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     drawn = rows.select("lang", "draw", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("text"),
                         (F.monotonically_increasing_id() % SLICES).alias("slice"))
-    # no task ranks a whole language, however common it is or however often one text repeats
+    # the last ranking of a language sees SLICES * per_language rows at most, however common it is
     for keys in (["lang", "slice"], ["lang"]):
         order = Window.partitionBy(*keys).orderBy("draw")
         drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
