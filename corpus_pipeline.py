@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmetrics.llm.bpe import bpe_encode
-from revmetrics.llm.byte_cnn import UNKNOWN, identify_language, train_languages
+from revmetrics.llm.byte_cnn import LETTER, UNKNOWN, WINDOW, identify_language, train_languages
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
 from revmetrics.llm.phrase_index import contamination
@@ -19,6 +19,8 @@ from revmetrics.llm.rows import stored
 
 
 ROW = "row_key_of_stage"
+# One document in so many shows how sure the language model is of texts it has not seen.
+HELD_OUT = 5
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -27,10 +29,24 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told."""
+    """Drop documents without a letter, and longer ones that the language model cannot place.
+
+    One in ``HELD_OUT`` documents is kept from training. A document is out of place
+    if the model is over twice as unsure of it as of 99 in 100 labelled ones among
+    these. Texts that fit one window of the model say too little and stay. Without
+    labels every document with a letter stays.
+    """
     rows = _keyed(docs)
-    found = identify_language(rows, train_languages(rows), id_col=ROW)
-    known = found.where(F.col("lang_pred") != UNKNOWN).select(F.col("id").alias(ROW))
+    held = F.pmod(F.col(f"{ROW}.text_hash"), F.lit(HELD_OUT)) == 0
+    model = train_languages(rows.where(~held))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    asked = rows.select("text", F.struct(
+        ROW, (F.octet_length("text") > WINDOW).alias("long"), (held & F.col("lang").isNotNull()).alias("held")).alias("asked"))
+    found = stored(identify_language(asked, model, id_col="asked").where(F.col("lang_pred") != UNKNOWN).select(
+        "id.*", (1 - F.col("score")).alias("unsure")), "languages")
+    usual = found.where("held and long").agg(F.percentile_approx("unsure", 0.99)).first()[0]
+    known = found.where(~F.col("long") | (F.col("unsure") <= 2 * (1 if usual is None else usual)))
     return rows.join(known, ROW, "left_semi").select(docs.columns)
 
 

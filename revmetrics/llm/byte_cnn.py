@@ -31,6 +31,7 @@ SLICES = 1000
 EPOCHS = 6
 BATCH = 64
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 
 
 @dataclass
@@ -165,7 +166,7 @@ def identify_language(docs: DataFrame, model: ByteCnn, *, id_col: str = "doc_id"
                  pa.array(np.clip(chances[np.arange(len(best)), best], 0, 1))], names=["id", "lang_pred", "score"])
 
     text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.when(text.rlike(LETTER), text).alias("text"))
     kind = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
     without = rows.where("text is null") if model.languages else rows
     unknown = without.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from revmetrics.llm.bpe import bpe_encode
 from revmetrics.llm.byte_cnn import identify_language, train_languages
 from revmetrics.llm.host_rules import host_rules
@@ -34,6 +37,22 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.score for r in score_quality(docs, train_quality(docs.selectExpr("text", "null as quality"))).collect()} == {0.5}
 
 
+def test_corpus_keeps_clean_texts_and_drops_what_has_no_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    # made-up noise: random letters and digits without a label
+    draw = random.Random(1)
+    noise = spark.createDataFrame([(-k, "".join(draw.choices("ABCDEFabcdefghijklmnopqrstuvwxyz0123456789+/", k=2000))) for k in range(1, 21)],
+                                  "doc_id long, text string")
+    mixed = docs.unionByName(noise, allowMissingColumns=True)
+    kept = keep_known_languages(spark, mixed, "")
+    assert kept.columns == docs.columns
+    assert kept.where("doc_id < 0").count() == 0
+    clean = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.where("doc_id >= 0").count() >= 0.999 * clean
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unlabelled, "").count() == clean
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     texts = ["Hello  World's 42nd!", "ΣΑΣ é é 字", "a<|endoftext|>b", "x" * 3000, "", "\x1c ​ ", "Don't WE'LL"]
     docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id int, text string")
