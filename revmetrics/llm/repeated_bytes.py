@@ -11,6 +11,10 @@ scan over the lengths of common prefixes keeps a stack of open intervals and
 closes them from the longest prefix to the shortest. The members of an interval
 are told apart by what precedes them, which gives the longest repeat around
 every occurrence, whatever its neighbours in the array are.
+
+An anchor with very many occurrences would fill one task with its surroundings.
+There the strings of ``least`` bytes around it are counted by hash instead, which
+finds the same bytes and adds up before rows meet.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from revmetrics.llm.rows import map_arrow, sliced, stored
 
 LEAST_BYTES = 400
 GRAM = 200
+# Occurrences of one anchor whose surroundings are sorted in one task at most.
+MOST_SORTED = 10_000
 
 
 def _slide(best: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
@@ -77,6 +83,27 @@ def anchor_rows(texts: DataFrame, least: int) -> DataFrame:
     return map_arrow(texts.where(F.octet_length("text") >= least), work, "gram long, around long, key long, place int")
 
 
+def window_rows(texts: DataFrame, least: int) -> DataFrame:
+    """gram, hash, key and start of every string of ``least`` bytes around the ``wanted`` anchors of each text."""
+    side = least - GRAM
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in sliced(batches):
+            data, offsets = column_bytes(rows.column("text"))
+            for key, low, high, wanted in zip(rows.column("key").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(),
+                                              rows.column("wanted"), strict=True):
+                text = data[low:high]
+                for gram, place in zip(*(wanted.values.field(k).to_pylist() for k in range(2)), strict=True):
+                    first, last = max(0, place - side), min(place, len(text) - least)
+                    starts = np.arange(last - first + 1)
+                    hashes = run_hashes(prefix_sums(text[first:last + least], BYTE_CODES), starts, starts + least)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(starts), gram)), pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), key)),
+                         pa.array((starts + first).astype(np.int32))], names=["gram", "hash", "key", "start"])
+
+    return map_arrow(texts, work, "gram long, hash long, key long, start int")
+
+
 def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Binary values as rows of ``width`` bytes filled up with zeros, and their lengths."""
     data, offsets = column_bytes(column)
@@ -140,7 +167,7 @@ def repeats_in_order(table: pa.Table, side: int) -> pa.RecordBatch:
 
 
 def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                        least: int = LEAST_BYTES) -> DataFrame:
+                        least: int = LEAST_BYTES, most_sorted: int = MOST_SORTED) -> DataFrame:
     """Remove every byte inside a string of ``least`` bytes that also starts somewhere else.
 
     All occurrences go, the first too; strings are judged on the texts as given and
@@ -156,15 +183,19 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     found = stored(anchor_rows(texts.select("key", "text"), least), "anchors")
     twice = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied")).where("n > 1")
-    found = stored(found.join(twice.select("gram", "varied"), "gram"), "repeated-anchors")
+    twice = twice.select("gram", "varied", (F.col("varied") & (F.col("n") > most_sorted)).alias("crowded"))
+    found = stored(found.join(twice, "gram"), "repeated-anchors")
     groups = found.groupBy("gram", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("one"), F.first("varied").alias("varied"))
+        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("one"), F.first("varied").alias("varied"),
+        F.first("crowded").alias("crowded"))
 
     # anchors whose whole surroundings repeat need no comparison
     whole = found.join(groups.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
         "key", F.greatest(F.col("place") - side, F.lit(0)).alias("start"), (F.col("place") + GRAM + side).alias("end"))
 
-    wanted = groups.where("varied").select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "place")).alias("wanted"))
+    def texts_around(groups: DataFrame) -> DataFrame:
+        wanted = groups.select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "place")).alias("wanted"))
+        return texts.select("key", "text").join(wanted.hint("shuffle_hash"), "key")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in sliced(batches):
@@ -195,10 +226,15 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
         if held:
             yield repeats_in_order(pa.Table.from_batches(held), side)
 
-    distinct = texts.select("key", "text").join(wanted.hint("shuffle_hash"), "key")
-    around = map_arrow(distinct, surroundings, "gram long, key long, place int, before binary, after binary")
+    around = map_arrow(texts_around(groups.where("varied and not crowded")), surroundings, "gram long, key long, place int, before binary, after binary")
     suffixes = around.dropDuplicates(["key", "place"]).repartition("gram").sortWithinPartitions("gram", "after")
     partly = map_arrow(suffixes, scan, "key long, start int, end int")
+    if not found.where("crowded").isEmpty():
+        windows = window_rows(texts_around(groups.where("crowded")), least)
+        place = F.struct("key", "start")
+        again = windows.groupBy("gram", "hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+        partly = partly.unionByName(windows.join(again.select("gram", "hash"), ["gram", "hash"]).select(
+            "key", "start", (F.col("start") + least).alias("end")))
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
