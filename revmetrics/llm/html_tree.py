@@ -95,7 +95,7 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         main = given[MARK] == "1" if MARK in given else self.blocks[parent].main
         self.open.append(len(self.blocks))
-        self.blocks.append(Block(tag, parent, (f"tag {tag}", f"in {self.blocks[parent].tag} {tag}", *{f"name {n.lower()}" for n in names[:20]}), main))
+        self.blocks.append(Block(tag, parent, (f"tag {tag}", f"in {self.blocks[parent].tag} {tag}", *{f"name {n.lower()}" for n in names}), main))
 
     def _end_implied(self, tags: set[str]) -> None:
         for k in range(len(self.open) - 1, 0, -1):

@@ -12,7 +12,7 @@ from corpus_pipeline import keep_known_languages
 from revmetrics.llm.bpe import bpe_encode
 from revmetrics.llm.byte_cnn import identify_language, train_languages
 from revmetrics.llm.host_rules import host_rules
-from revmetrics.llm.html_tree import extract_text, labelled_pages, train_page_model
+from revmetrics.llm.html_tree import extract_text, labelled_pages, page_tree, train_page_model
 from revmetrics.llm.subword_quality import score_quality, train_quality
 
 
@@ -82,3 +82,9 @@ def test_page_text(spark):
     pages = spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id int, html string")
     found = {r.page_id: r.text for r in extract_text(pages, train_page_model(labelled_pages(spark))).collect()}
     assert found == {1: "A & B The first paragraph of the article, long enough to read.", 2: "", 3: ""}
+
+
+def test_every_name_of_an_element_counts():
+    # an invented element with a long list of utility classes
+    tree = page_tree(f"<body><div class='{' '.join('pad' + 'x' * k for k in range(30))}' id='comments' role='navigation'>Text</div></body>")
+    assert {"name comments", "name navigation"} <= set(tree.blocks[-1].signs)
