@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revmetrics.llm.bpe import bpe_encode
 from revmetrics.llm.byte_cnn import identify_language, train_languages
+from revmetrics.llm.grid_order_join import near_vectors
 from revmetrics.llm.host_rules import COUNTS, host_rules
 from revmetrics.llm.html_tree import extract_text, labelled_pages, train_page_model
 from revmetrics.llm.katz import score_texts, train_katz
@@ -106,3 +107,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").withColumn("page", F.struct("page_id", "url"))
     found = extract_text(pages, train_page_model(labelled_pages(spark)), id_col="page")
     return found.select("page_id.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every embedding belongs to."""
+    return near_vectors(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
