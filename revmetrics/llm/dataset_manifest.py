@@ -21,10 +21,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmetrics.llm.rows import map_arrow, stored
+from revmetrics.llm.rows import map_arrow, numbered, stored
 
 FANOUT = 3
 # Levels of one page below its root: 729 leaves, so that a batch of pages stays small.
@@ -32,7 +32,6 @@ LEVELS = 6
 _DIGEST = 32
 _PROOF = "array<struct<left: string, right: string>>"
 _ARROW_PROOF = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
-_ROW_BITS = 33  # monotonically_increasing_id holds the partition number above these bits
 
 
 def tree_size(height: int) -> int:
@@ -106,24 +105,6 @@ def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, start, lambda digest, at: F.sha2(F.concat(at["left"], digest, at["right"]), 256))
 
 
-def _numbered(leaves: DataFrame) -> DataFrame:
-    """Number the leaves of every tree in order (``pos``), and count them (``size``).
-
-    Only one row for each tree and range partition is summed in order, so a tree
-    with most of the rows is numbered by all tasks.
-    """
-    order = ["tree", "id", "digest"]
-    rows = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(rows.withColumn("at", F.monotonically_increasing_id()), "manifest-leaves")
-    rows = rows.withColumn("part", F.shiftright("at", _ROW_BITS))
-    tree = Window.partitionBy("tree")
-    parts = rows.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
-        "tree", "part", F.sum("n").over(tree).alias("size"),
-        (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
-    return rows.join(parts, ["tree", "part"]).select(
-        "tree", (F.col("at") + F.col("shift")).alias("pos"), "size", "digest", "row")
-
-
 def _pages(nodes: DataFrame, levels: int) -> DataFrame:
     """Group nodes (tree, pos, size, digest, row) into pages: one row for each aligned subtree."""
     grouped = nodes.groupBy("tree", F.expr(f"pos div {FANOUT ** levels}").alias("page"), "size").agg(
@@ -148,7 +129,7 @@ def _pages(nodes: DataFrame, levels: int) -> DataFrame:
 def _grown(leaves: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
     """All tiers of pages over the leaves, and the root of every tree."""
     width = FANOUT ** levels
-    tiers = [_pages(_numbered(leaves), levels)]
+    tiers = [_pages(numbered(leaves, "tree", ["id", "digest"]), levels)]
     while (tiers[-1].agg(F.max("size")).first()[0] or 0) > width:
         tiers.append(_pages(tiers[-1].where(F.col("size") > width).select(
             "tree", F.col("page").alias("pos"), F.expr(f"(size + {width - 1}) div {width}").alias("size"), "digest",

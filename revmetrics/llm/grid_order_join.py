@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmetrics.llm.components import connected_components
-from revmetrics.llm.rows import list_array, map_arrow, stored
+from revmetrics.llm.rows import list_array, map_arrow, numbered, stored
 
 MIN_COSINE = 0.95
 # Leading principal directions that cells and bounding boxes use. More of them skip more pairs.
@@ -90,36 +90,31 @@ def _blocks(vectors: DataFrame, epsilon: float, block_rows: int) -> DataFrame:
                 places[:, 0], places[:, 1:1 + axes.shape[1]] = 2 * length, units @ axes
                 cells = np.floor(places / epsilon).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("node"), rows.column("copies"), pa.array([u.tobytes() for u in units]),
-                     pa.array([p.tobytes() for p in places]), list_array(cells.ravel(), [DIRECTIONS + 1] * len(units), pa.int32())],
-                    names=["node", "copies", "unit", "place", "cell"])
+                    [pa.array([length] * len(units)), list_array(cells.ravel(), [DIRECTIONS + 1] * len(units), pa.int32()),
+                     rows.column("node"), rows.column("copies"), pa.array([u.tobytes() for u in units]),
+                     pa.array([p.tobytes() for p in places])], names=["length", "cell", "node", "copies", "unit", "place"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def block() -> pa.RecordBatch:
-            nodes, copies, units, places = zip(*held, strict=True)
-            places = b"".join(places)
-            bounds = np.frombuffer(places).reshape(len(nodes), -1)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([bounds.min(axis=0)]), pa.array([bounds.max(axis=0)]), pa.array([np.array(nodes).tobytes()]),
-                 pa.array([np.array(copies).tobytes()]), pa.array([places]), pa.array([b"".join(units)])],
-                names=["low", "high", "nodes", "copies", "places", "units"])
-
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("node", "copies", "unit", "place")), strict=True):
-                if held and (len(held) == block_rows or len(row[2]) != len(held[0][2])):
-                    yield block()
-                    held = []
-                held.append(row)
-        if held:
-            yield block()
-
-    placed = map_arrow(vectors, place, "node long, copies long, unit binary, place binary, cell array<int>")
-    ordered = placed.repartitionByRange("cell", "node").sortWithinPartitions("cell", "node")
-    blocks = map_arrow(ordered.select("node", "copies", "unit", "place"), pack,
-                       "low array<double>, high array<double>, nodes binary, copies binary, places binary, units binary")
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "grid-blocks")
+            for block in batch.to_pylist():
+                places = b"".join(block["places"])
+                bounds = np.frombuffer(places).reshape(-1, DIRECTIONS + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value]) for value in (
+                        block["block"], bounds.min(axis=0), bounds.max(axis=0), np.array(block["nodes"]).tobytes(),
+                        np.array(block["copies"]).tobytes(), places, b"".join(block["units"]))],
+                    names=["block", "low", "high", "nodes", "copies", "places", "units"])
+
+    placed = numbered(map_arrow(vectors, place, "length long, cell array<int>, node long, copies long, unit binary, place binary"),
+                      "length", ["cell", "node"])
+    # a few lengths at most have many vectors; the upper bits keep their blocks apart
+    block = F.shiftleft("length", 40) + F.expr(f"pos div {block_rows}")
+    grouped = placed.groupBy(block.alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "node", "copies", "unit", "place"))).alias("v")).select(
+        "block", F.col("v.node").alias("nodes"), F.col("v.copies").alias("copies"), F.col("v.unit").alias("units"),
+        F.col("v.place").alias("places"))
+    return stored(map_arrow(grouped, pack, "block long, low array<double>, high array<double>, nodes binary, copies binary, "
+                                           "places binary, units binary"), "grid-blocks")
 
 
 def _apart(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray) -> np.ndarray:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,23 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows of every group from 0 in the given order (``pos``), and count them (``size``).
+
+    The rows are stored in order. Only one row for each group and range partition
+    is summed up one after another, so all tasks share in numbering a large group.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ordered = stored(ordered.withColumn("pos", F.monotonically_increasing_id()), "ordered-rows")
+    part = F.shiftright("pos", 33).alias("part")  # the id holds the number of the partition above 33 bits
+    whole = Window.partitionBy(group)
+    parts = ordered.groupBy(group, part).agg(F.min("pos").alias("first"), F.count("*").alias("n")).select(
+        group, "part", F.sum("n").over(whole).alias("size"),
+        (F.sum("n").over(whole.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
+    found = ordered.select("*", part).join(parts, [group, "part"])
+    return found.withColumn("pos", F.col("pos") + F.col("shift")).drop("part", "shift")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
