@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revmetrics.plans import adhoc, by_series, cohorts, forecast, fx as fx_plans, ledger as ledger_plans
 from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
 from revmetrics.operators.catalog import price_labels
+from revmetrics.operators.ordering import write_in_order
 from revmetrics.plans.fx_load import load_fx_rates, read_fx_rates
 from revmetrics.session import build_session, fresh_dir
 from revmetrics.sources.results import read_reports, write_report_json, write_table
@@ -111,6 +112,24 @@ def mrr_by_price_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_
     return stored(spark, df, "mrr_by_price_monthly", output)
 
 
+def mrr_by_price_ordered(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, output=None):
+    """The complete by-price report, stored in report order with each row's place."""
+    t = _tables(spark, tables_dir)
+    df = by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "month")
+    path = output or fresh_dir(spark, "mrr_by_price_ordered")
+    write_in_order(df, reports.report_order(), path)
+    return spark.read.parquet(path)
+
+
+def mrr_by_price_pivoted(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+    """The by-price report as a grid: one row per price series, one column per month end."""
+    t = _tables(spark, tables_dir)
+    df = by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "month")
+    ends = mrr_plans.report_calendar("month", as_of, months).end_dates()
+    return reports.pivot_report(df, "month_end", "total_mrr_in_usd", [*by_series.PRICE_KEYS, *by_series.PRICE_LABELS],
+                                [end.isoformat() for end in reversed(ends)])
+
+
 def mrr_by_price_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
     t = _tables(spark, tables_dir)
     return by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "day")

@@ -7,7 +7,9 @@ decimals and no separators, dates ``YYYY-MM-DD``, and a missing value ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmetrics.functions.money import format_amount, format_date
@@ -50,6 +52,27 @@ def mrr_by_price_report(ledger, fx, products, prices, as_of, months: int = 24,
                             "groupKey": "price_nickname"})
 
 
+def report_order(amount: str = "total_mrr_in_usd", period: str = "month_end") -> list[Column]:
+    """Order of the by-price report: newest period first, then the largest amounts.
+
+    NULL amounts come last in their period; ties follow the ids' UTF-8 bytes.
+    """
+    return [F.desc(period), F.desc_nulls_last(amount), F.asc("product_id"), F.asc("price_id")]
+
+
+def pivot_report(rows: DataFrame, col_key: str, value_key: str, group_keys: Sequence[str],
+                 columns: Sequence[str]) -> DataFrame:
+    """One row per group and one column per value of ``col_key`` listed in ``columns``.
+
+    The list fixes the result's columns, whatever values occur, and saves a pass
+    to find them. A group without a row for a column has NULL there. Groups are
+    told apart by all ``group_keys``: two series with the same (or no) label
+    stay apart if their ids are among the keys. A date is named ``YYYY-MM-DD``.
+    """
+    keyed = rows.withColumn(col_key, F.col(col_key).cast("string"))
+    return keyed.groupBy(*group_keys).pivot(col_key, list(columns)).agg(F.max(value_key))
+
+
 def csv_round_trip(rows: DataFrame, path: str) -> DataFrame:
     """Write text rows as a CSV folder with a header, then read the folder back.
 
