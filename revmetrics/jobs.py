@@ -332,6 +332,20 @@ def fx_coverage_gaps(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return fx_plans.fx_coverage_gaps(t.ledger, t.fx, as_of)
 
 
+def fx_rates_filled(spark, tables_dir, as_of=DEFAULT_AS_OF, output=None):
+    """Rates for every day and ledger currency, gaps filled from earlier days.
+
+    Stores them twice under ``output``: ``fx_rates_filled`` with each rate's age,
+    which is returned, and ``exchange_rates_from_usd.parquet`` in the form of the
+    raw table, for revenue reports to use in its place.
+    """
+    t = _tables(spark, tables_dir)
+    folder = output or fresh_dir(spark, "fx_rates_filled")
+    filled = stored(spark, fx_plans.fx_rates_filled(t.ledger, t.fx, as_of), "", f"{folder}/fx_rates_filled")
+    write_table(fx_plans.as_fx_table(filled), table_path(folder, "exchange_rates_from_usd"))
+    return filled
+
+
 def fx_load(spark, tables_dir, table=None):
     """Upsert the parsed FX rows into a rates table keyed by date and return it."""
     table = table or fresh_dir(spark, "fx_rates")

@@ -6,7 +6,7 @@ here is bounded by the number of days covered, not by the ledger's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmetrics.functions.calendar import as_date
@@ -56,3 +56,32 @@ def fx_coverage_gaps(ledger: DataFrame, fx: DataFrame, as_of) -> DataFrame:
                      .select("date", "currency", F.lit("missing_rate").alias("issue")))
     return missing_days.unionByName(missing_rates)
 
+
+def fx_rates_filled(ledger: DataFrame, fx: DataFrame, as_of) -> DataFrame:
+    """A rate for every day and needed currency, carried forward over gaps.
+
+    Days run from the earliest FX date through ``as_of``; needed are the ledger's
+    currency values plus ``usd``. Returns (date, currency, rate_per_usd, rate_date,
+    days_carried): the rate of the latest day up to ``date`` whose FX row has a
+    usable one, NULL before the first. No rate comes from a later day. One window
+    for each currency, over one row a day.
+    """
+    as_of = as_date(as_of)
+    fx = fx.where(F.col("date") <= F.lit(as_of))
+    needed = ledger.select("currency").union(fx.sparkSession.createDataFrame([("usd",)], "currency string")).distinct()
+    first = fx.agg(F.min("date")).first()[0]
+    day = F.explode(F.sequence(F.lit(first or as_of), F.lit(as_of))).alias("date")
+    grid = needed.select("currency", day).where(F.lit(first is not None)).join(fx_rate_maps(fx), "date", "left")
+    rate = F.try_element_at("rates", F.col("currency"))
+    seen = F.last(F.when(usable_rate(rate), F.struct(F.col("date").alias("day"), rate.alias("rate"))), ignorenulls=True).over(
+        Window.partitionBy("currency").orderBy("date"))
+    return grid.withColumn("seen", seen).select(
+        "date", "currency", F.col("seen.rate").alias("rate_per_usd"), F.col("seen.day").alias("rate_date"),
+        F.datediff("date", "seen.day").alias("days_carried"))
+
+
+def as_fx_table(filled: DataFrame) -> DataFrame:
+    """Filled rates in the form of the raw FX table: one row a day with a JSON object of rates."""
+    known = filled.where("rate_per_usd is not null")
+    return known.groupBy("date").agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(
+        F.struct("currency", "rate_per_usd"))))).alias("buy_currency_exchange_rates"))
