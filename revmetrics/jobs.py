@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmetrics.plans import adhoc, by_series, cohorts, forecast, fx as fx_plans, ledger as ledger_plans
+from revmetrics.plans import adhoc, bridge, by_series, close, cohorts, definitions, forecast, fx as fx_plans, ledger as ledger_plans
 from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
 from revmetrics.operators.catalog import price_labels
 from revmetrics.operators.ordering import write_in_order
@@ -208,6 +208,19 @@ def mrr_net_revenue_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEF
     return cohorts.net_revenue_retention(t.ledger, t.fx, as_of, months)
 
 
+def mrr_bridge_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+    """Why the total changed each month: customers new, returned, growing, shrinking and lost, and rates."""
+    t = _tables(spark, tables_dir)
+    return bridge.mrr_bridge(t.ledger, t.fx, as_of, months)
+
+
+def mrr_definition_search(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, expected=None):
+    """Compare every definition of MRR with a stored month-end report (default: this library's own)."""
+    t = _tables(spark, tables_dir)
+    report = spark.read.parquet(expected) if expected else mrr_monthly(spark, tables_dir, as_of, months)
+    return definitions.definition_search(t.ledger, t.fx, report, as_of, months)
+
+
 def mrr_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, horizon=6):
     t = _tables(spark, tables_dir)
     return forecast.mrr_forecast(t.ledger, t.fx, as_of, months, horizon)
@@ -321,6 +334,11 @@ def price_catalog_labels(spark, tables_dir):
         "price_id", "product_id", "product_name", "price_nickname")
 
 
+def month_end_close(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, folder=None):
+    """Audit the last closed month and publish its reports; ``folder`` keeps them from run to run."""
+    return close.close_month(_tables(spark, tables_dir), folder or fresh_dir(spark, "month-end"), as_of, months)
+
+
 # ----- exchange rates ---------------------------------------------------------
 
 def fx_rates_daily(spark, tables_dir):

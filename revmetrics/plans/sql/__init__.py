@@ -44,6 +44,8 @@ ORACLES = {
     "mrr_windowed_daily": ("variant_daily_total", {}),
     "price_catalog_labels": ("price_labels_from_catalog", {}),
     "fx_rates_daily": ("numeric_rates_per_day", {}),
+    "mrr_bridge_monthly": ("mrr_bridge_per_month", {}),
+    "mrr_definition_search": ("mrr_definitions_compared", {}),
     "fx_rates_filled": ("rates_carried_forward", {}),
     "ledger_segments": ("series_inventory", {}),
     "ledger_repeated_ids": ("repeated_event_ids", {}),

@@ -37,3 +37,9 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller wrote itself."""
     fs, hpath = _fs_and_path(spark, folder)
     fs.delete(hpath, True)
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` count as finished, by adding the marker that ``is_committed`` looks for."""
+    fs, hpath = _fs_and_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(hpath, True).close()
