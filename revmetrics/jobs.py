@@ -19,7 +19,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmetrics.plans import adhoc, bridge, by_series, close, cohorts, definitions, forecast, fx as fx_plans, ledger as ledger_plans
+from revmetrics.plans import adhoc, bridge, by_series, churn, close, cohorts, definitions, forecast, fx as fx_plans
+from revmetrics.plans import ledger as ledger_plans
 from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
 from revmetrics.operators.catalog import price_labels
 from revmetrics.operators.ordering import write_in_order
@@ -208,6 +209,21 @@ def mrr_net_revenue_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEF
     return cohorts.net_revenue_retention(t.ledger, t.fx, as_of, months)
 
 
+def customer_churn_scores(spark, tables_dir, as_of=DEFAULT_AS_OF, output=None):
+    """Each paying customer's probability of having left six months after ``as_of``.
+
+    Stores under ``output``: ``model``, the trained model, and ``quality``, how it did
+    on past customers that it had not seen.
+    """
+    folder = output or fresh_dir(spark, "churn")
+    states = stored(spark, churn.customer_states(_tables(spark, tables_dir).ledger, as_of), "", f"{folder}/states")
+    write_table(churn.churn_quality(states, as_of), f"{folder}/quality")
+    model = churn.train_churn(states)
+    if model:
+        model.write().overwrite().save(f"{folder}/model")
+    return churn.churn_probability(model, churn.score_date(states, as_of)).select("customer_id", "churn_probability")
+
+
 def mrr_bridge_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
     """Why the total changed each month: customers new, returned, growing, shrinking and lost, and rates."""
     t = _tables(spark, tables_dir)
