@@ -11,7 +11,8 @@ them. All tables are counts over labelled pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -35,6 +36,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "tbody": {"tr", "td", "th", "thead", "tbody"}}
 # Implied ends do not reach past these.
 SCOPES = frozenset("ul ol dl table article section div main body html".split())
+SCOPE = "any scope"
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MARK = "data-main"
 # Labels of a block: boilerplate, a frame around main text, main text.
@@ -59,6 +61,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("page", -1, ("tag page",), False)]
         self.open = [0]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag lies, and SCOPE any of SCOPES
         self.runs: list[tuple[int, list[str]]] = []
         self.silent: list[str] = []
         self.links = 0
@@ -94,16 +97,26 @@ class PageTree(HTMLParser):
         names = NAME_WORDS.findall(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}")
         parent = self.open[-1]
         main = given[MARK] == "1" if MARK in given else self.blocks[parent].main
+        for name in (tag, SCOPE) if tag in SCOPES else (tag,):
+            self.places[name].append(len(self.open))
         self.open.append(len(self.blocks))
         self.blocks.append(Block(tag, parent, (f"tag {tag}", f"in {self.blocks[parent].tag} {tag}", *{f"name {n.lower()}" for n in names}), main))
 
+    def _close(self, place: int) -> None:
+        """End the element at a place in ``open`` and all within it."""
+        for block in self.open[place:]:
+            tag = self.blocks[block].tag
+            self.places[tag].pop()
+            if tag in SCOPES:
+                self.places[SCOPE].pop()
+        del self.open[place:]
+
     def _end_implied(self, tags: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            tag = self.blocks[self.open[k]].tag
-            if tag in tags:
-                del self.open[k:]
-            elif tag in SCOPES:
-                return
+        """End the open elements of these tags that lie within the innermost scope."""
+        scope = self.places[SCOPE][-1] if self.places[SCOPE] else 0
+        inner = [places[k] for tag in tags if (k := bisect(places := self.places[tag], scope)) < len(places)]
+        if inner:
+            self._close(min(inner))
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -113,11 +126,9 @@ class PageTree(HTMLParser):
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.blocks[self.open[k]].tag == tag:
-                del self.open[k:]
-                self.links = 0
-                return
+        if self.places[tag]:
+            self._close(self.places[tag][-1])
+            self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.silent:

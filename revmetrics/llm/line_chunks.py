@@ -64,15 +64,16 @@ def line_chunks(text: Column) -> Column:
     return let(F.split(text, "\n"), lambda lines: let(_full_lines(lines), lambda full: cut(lines, full)))
 
 
-def drop_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                         count_col: str = "removed_lines") -> DataFrame:
     """Remove passages that an earlier document, or the same one further up, already holds.
 
     A passage is a run of lines with at least two that are not blank and
     ``MIN_CHUNK_CHARS`` characters, or a single line of over 50 words. Blank lines
     do not tell passages apart and go with the line before them. The document with
     the smallest id keeps a repeated passage. Returns all columns of ``docs`` with
-    the text rewritten, plus ``removed_lines``. Null and empty texts stay as they
-    are. Rows that repeat both id and text count as one document and keep the same
+    the text rewritten, plus the number of lines removed as ``count_col``, which takes
+    the place of a column of that name. Null and empty texts stay as they are. Rows that repeat both id and text count as one document and keep the same
     text. Columns named like the helper columns are safe.
     """
     kept_columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
@@ -97,5 +98,5 @@ def drop_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     found = base.join(repeats.hint("shuffle_hash"), "key", "left").select("row", "text", F.when(
         F.col("repeats").isNotNull(), rewritten(F.col("repeats"))).alias("lines"), n_lines.alias("n_lines"))
     return found.select(
-        *[(F.coalesce(F.array_join("lines", "\n"), "text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns],
-        F.when(F.col("lines").isNull(), 0).otherwise(F.col("n_lines") - F.size("lines")).alias("removed_lines"))
+        *[(F.coalesce(F.array_join("lines", "\n"), "text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != count_col],
+        F.when(F.col("lines").isNull(), 0).otherwise(F.col("n_lines") - F.size("lines")).alias(count_col))

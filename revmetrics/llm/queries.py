@@ -97,9 +97,13 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur twice."""
+    """What is left of every document without the 400-byte strings that occur twice.
+
+    ``text`` shows it as text, with a replacement character where a cut went through one.
+    """
     return drop_repeated_bytes(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

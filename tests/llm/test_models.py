@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,3 +89,11 @@ def test_every_name_of_an_element_counts():
     # an invented element with a long list of utility classes
     tree = page_tree(f"<body><div class='{' '.join('pad' + 'x' * k for k in range(30))}' id='comments' role='navigation'>Text</div></body>")
     assert {"name comments", "name navigation"} <= set(tree.blocks[-1].signs)
+
+
+def test_unclosed_elements_take_linear_time():
+    # made-up pages: deep nesting, paragraphs that end each other, and end tags without a start
+    began = time.perf_counter()
+    for html in ("<center>" * 100_000 + "x", "<div>" * 50_000 + "<p>x" * 50_000, "<center>" * 50_000 + "</b></i></nav>" * 50_000):
+        assert page_tree(html).blocks[-1].size <= 1
+    assert time.perf_counter() - began < 15
