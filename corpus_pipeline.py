@@ -52,8 +52,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop documents of which nothing is left."""
-    found = drop_repeated_chunks(docs)
-    return found.where((F.col("removed_lines") == 0) | (F.btrim("text") != "")).select(
+    found = drop_repeated_chunks(docs, count_col=ROW)
+    return found.where((F.col(ROW) == 0) | (F.btrim("text") != "")).select(
         *[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
