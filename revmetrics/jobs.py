@@ -15,6 +15,7 @@ Run from the command line (default job: ``mrr_monthly``)::
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,12 @@ from revmetrics.plans import mrr as mrr_plans, reports, vintages, windowed
 from revmetrics.operators.catalog import price_labels
 from revmetrics.operators.ordering import write_in_order
 from revmetrics.plans.fx_load import load_fx_rates, read_fx_rates
+from revmetrics.operators.reconcile import diff
 from revmetrics.session import build_session, fresh_dir
+from revmetrics.sources.ingest import ingest_ledger, read_curated_ledger
 from revmetrics.sources.results import read_reports, write_report_json, write_table
 from revmetrics.sources.tables import BillingTables, read_prices, read_products, table_path
+from revmetrics.streaming import ledger_stream
 
 # Close date the bundled report definitions are pinned to.
 DEFAULT_AS_OF = "2026-07-01"
@@ -49,22 +53,22 @@ def stored(spark: SparkSession, df: DataFrame, name: str, output: str | None = N
 
 # ----- total MRR ------------------------------------------------------------
 
-def mrr_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, output=None):
+def mrr_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, output=None, currency="usd"):
     """Month-end total MRR in USD for the last ``months + 1`` closed month ends, stored."""
     t = _tables(spark, tables_dir)
-    return stored(spark, mrr_plans.mrr_monthly(t.ledger, t.fx, as_of, months),
+    return stored(spark, mrr_plans.mrr_monthly(t.ledger, t.fx, as_of, months, currency),
                   "mrr_monthly", output)
 
 
-def mrr_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, output=None):
+def mrr_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, output=None, currency="usd"):
     """Daily total MRR in USD over the trailing window, stored."""
     t = _tables(spark, tables_dir)
-    return stored(spark, mrr_plans.mrr_daily(t.ledger, t.fx, as_of, months), "mrr_daily", output)
+    return stored(spark, mrr_plans.mrr_daily(t.ledger, t.fx, as_of, months, currency), "mrr_daily", output)
 
 
-def mrr_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+def mrr_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, currency="usd"):
     t = _tables(spark, tables_dir)
-    return mrr_plans.mrr_weekly(t.ledger, t.fx, as_of, months)
+    return mrr_plans.mrr_weekly(t.ledger, t.fx, as_of, months, currency)
 
 
 def mrr_monthly_eur(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
@@ -106,10 +110,10 @@ def mrr_by_currency_usd_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=D
 # ----- series -----------------------------------------------------------------
 
 def mrr_by_price_monthly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS,
-                         output=None):
+                         output=None, currency="usd"):
     """Labelled month-end MRR per product and price, stored."""
     t = _tables(spark, tables_dir)
-    df = by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "month")
+    df = by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "month", currency)
     return stored(spark, df, "mrr_by_price_monthly", output)
 
 
@@ -131,14 +135,14 @@ def mrr_by_price_pivoted(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_
                                 [end.isoformat() for end in reversed(ends)])
 
 
-def mrr_by_price_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+def mrr_by_price_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, currency="usd"):
     t = _tables(spark, tables_dir)
-    return by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "day")
+    return by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "day", currency)
 
 
-def mrr_by_price_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
+def mrr_by_price_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, currency="usd"):
     t = _tables(spark, tables_dir)
-    return by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "week")
+    return by_series.mrr_by_price(t.ledger, t.fx, t.products, t.prices, as_of, months, "week", currency)
 
 
 def mrr_by_price_monthly_eur(spark, tables_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS):
@@ -431,6 +435,34 @@ def adhoc_sql(spark, tables_dir, sql=None, args=None):
     return adhoc.run_sql(_tables(spark, tables_dir), sql, args)
 
 
+# ----- stored reports and landed files ------------------------------------------
+
+def report_differences(spark, tables_dir, expected, keys="month_end"):
+    """Every difference between two stored reports: the table ``tables_dir`` and the ``expected`` one.
+
+    ``keys`` names the columns that rows are matched on, joined by commas.
+    """
+    return diff(spark.read.parquet(tables_dir), spark.read.parquet(expected), keys.split(","))
+
+
+def landed_ledger(spark, tables_dir, checkpoint, output):
+    """Add the ledger files that have landed in ``tables_dir`` since the last run to a table."""
+    ingest_ledger(spark, tables_dir, output, checkpoint)
+    return read_curated_ledger(spark, output)
+
+
+def landed_events_once(spark, tables_dir, checkpoint, output):
+    """The same, with repeated deliveries of an event left out."""
+    ledger_stream.stream_events_once(spark, tables_dir, output, checkpoint)
+    return ledger_stream.read_events_once(spark, output)
+
+
+def landed_daily_changes(spark, tables_dir, checkpoint, output):
+    """Bring a table of net changes per local day and currency up to date with the landed files."""
+    ledger_stream.stream_daily_changes(spark, tables_dir, output, checkpoint)
+    return ledger_stream.read_daily_changes_table(spark, output)
+
+
 JOBS = {name: fn for name, fn in globals().items()
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == __name__
         and name not in {"stored", "main"}}
@@ -439,26 +471,29 @@ JOBS = {name: fn for name, fn in globals().items()
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(description="Run one revenue job and store its result.")
     parser.add_argument("job", nargs="?", default="mrr_monthly", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
-    parser.add_argument("--as-of", default=None)
-    parser.add_argument("--months", type=int, default=None)
+    parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs, or what the job reads instead")
     parser.add_argument("--output", required=True, help="where to store the result table")
-    parser.add_argument("--sql", default=None, help="statement for adhoc_sql")
-    args = parser.parse_args(argv)
-    spark = build_session(f"revmetrics-{args.job}")
-    fn = JOBS[args.job]
-    kwargs = {}
-    code = fn.__code__.co_varnames[:fn.__code__.co_argcount]
-    if args.as_of and "as_of" in code:
-        kwargs["as_of"] = args.as_of
-    if args.months is not None and "months" in code:
-        kwargs["months"] = args.months
-    if args.sql and "sql" in code:
-        kwargs["sql"] = args.sql
-    if "output" in code:
-        fn(spark, args.tables, output=args.output, **kwargs)
+    parser.add_argument("--as-of", help="report date")
+    parser.add_argument("--months", type=int, help="months to report")
+    parser.add_argument("--currency", help="reporting currency, such as eur")
+    parser.add_argument("--sql", help="statement for adhoc_sql")
+    parser.add_argument("--expected", help="stored report to compare with")
+    parser.add_argument("--keys", help="key columns for report_differences, joined by commas")
+    parser.add_argument("--checkpoint", help="progress of the jobs on landed files")
+    args = vars(parser.parse_args(argv))
+    job, tables, output = args.pop("job"), args.pop("tables"), args.pop("output")
+    options = {name: value for name, value in args.items() if value is not None}
+    fn = JOBS[job]
+    known = inspect.signature(fn).parameters
+    if unknown := sorted(options.keys() - known.keys()):
+        parser.error(f"{job} has no option --{unknown[0].replace('_', '-')}")
+    if missing := [name for name, p in known.items() if p.default is p.empty and name not in {*options, "spark", "tables_dir", "output"}]:
+        parser.error(f"{job} needs --{missing[0]}")
+    spark = build_session(f"revmetrics-{job}")
+    if "output" in known:
+        fn(spark, tables, output=output, **options)
     else:
-        write_table(fn(spark, args.tables, **kwargs), args.output)
+        write_table(fn(spark, tables, **options), output)
     return 0
 
 
