@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revmetrics.functions.calendar import Calendar
 from revmetrics.functions.money import minor_to_decimal, round_half_away
 from revmetrics.functions.rates import rate_of
-from revmetrics.operators.balances import dense_balances
+from revmetrics.operators.balances import dense_balances, index_range, running_balance
 from revmetrics.operators.currency import period_rates
 from revmetrics.operators.series import native_balances, period_changes, total_amounts
 
@@ -105,18 +105,16 @@ def mrr_by_currency(ledger: DataFrame, as_of, months: int = 24,
     """
     calendar = report_calendar(grain, as_of, months)
     changes = period_changes(ledger, calendar, [], clip_to_calendar=False)
-    dense = dense_balances(changes, ["currency"], calendar.n)
-    spark = ledger.sparkSession
-    domain = changes.select("currency").distinct()
-    grid = domain.select("currency", F.explode(F.sequence(F.lit(0), F.lit(calendar.n - 1)))
-                         .alias("p")) if calendar.n > 0 else domain.select(
-        "currency", F.lit(0).alias("p")).where(F.lit(False))
-    cal = calendar.frame(spark)
-    label = GRAIN_LABELS[grain]
-    return (grid.join(dense, ["currency", "p"], "left")
-            .join(F.broadcast(cal), "p")
-            .select(F.col("period_end").alias(label), "currency",
-                    F.col("balance").cast("long").alias("mrr")))
+    running = running_balance(changes, ["currency"], calendar.n)
+    # a currency's first row also opens the periods before it, so the ledger is read once
+    opens = F.row_number().over(Window.partitionBy("currency").orderBy("p")) == 1
+    last = F.least(F.col("until"), F.lit(calendar.n)) - 1
+    dense = running.withColumn("opens", opens).select(
+        "currency", F.col("p").alias("since"), "balance",
+        F.explode(index_range(F.when(F.col("opens"), 0).otherwise(F.col("p")), last)).alias("p"))
+    return dense.join(F.broadcast(calendar.frame(ledger.sparkSession)), "p").select(
+        F.col("period_end").alias(GRAIN_LABELS[grain]), "currency",
+        F.when(F.col("p") >= F.col("since"), F.col("balance")).cast("long").alias("mrr"))
 
 
 def mrr_by_currency_in(ledger: DataFrame, fx: DataFrame, as_of, months: int = 24,

@@ -66,3 +66,9 @@ def test_series_starts_reuse_the_ledger_exchange(spark, data_dir):
     # The balances and the NULL rows before each series start read one shuffle of the ledger.
     assert len(re.findall(r"FileScan parquet \[local_event_timestamp", final)) == 1
     assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("job", ["mrr_by_currency_daily", "mrr_by_currency_monthly", "mrr_bridge_monthly"])
+def test_ledger_is_scanned_once(spark, data_dir, job):
+    text = getattr(jobs, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[id#\d+,event_timestamp", text)) == 1
