@@ -31,11 +31,6 @@ def minor_to_decimal(minor: Column, exponent: int = 2,
     return (minor.cast("decimal(38,0)") / F.lit(10 ** exponent)).cast(decimal_type)
 
 
-def double_minor_to_decimal(minor: Column, exponent: int = 2) -> Column:
-    """A double amount in minor units, rounded to a whole unit, as a decimal."""
-    return minor_to_decimal(round_half_away(minor), exponent)
-
-
 def format_amount(amount: Column, null_as: str | None = "") -> Column:
     """Two-decimal display text with no separators; ``-`` for negatives.
 
