@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmetrics.llm.rows import map_arrow, numbered, stored
+from revmetrics.llm.rows import map_arrow, stored
+from revmetrics.operators.ordering import number_rows
 
 FANOUT = 3
 # Levels of one page below its root: 729 leaves, so that a batch of pages stays small.
@@ -129,7 +130,7 @@ def _pages(nodes: DataFrame, levels: int) -> DataFrame:
 def _grown(leaves: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
     """All tiers of pages over the leaves, and the root of every tree."""
     width = FANOUT ** levels
-    tiers = [_pages(numbered(leaves, "tree", ["id", "digest"]), levels)]
+    tiers = [_pages(number_rows(leaves, ["id", "digest"], "tree"), levels)]
     while (tiers[-1].agg(F.max("size")).first()[0] or 0) > width:
         tiers.append(_pages(tiers[-1].where(F.col("size") > width).select(
             "tree", F.col("page").alias("pos"), F.expr(f"(size + {width - 1}) div {width}").alias("size"), "digest",

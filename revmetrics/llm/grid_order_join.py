@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmetrics.llm.components import connected_components
-from revmetrics.llm.rows import list_array, map_arrow, numbered, stored
+from revmetrics.llm.rows import list_array, map_arrow, stored
+from revmetrics.operators.ordering import number_rows
 
 MIN_COSINE = 0.95
 # Leading principal directions that cells and bounding boxes use. More of them skip more pairs.
@@ -105,8 +106,8 @@ def _blocks(vectors: DataFrame, epsilon: float, block_rows: int) -> DataFrame:
                         np.array(block["copies"]).tobytes(), places, b"".join(block["units"]))],
                     names=["block", "low", "high", "nodes", "copies", "places", "units"])
 
-    placed = numbered(map_arrow(vectors, place, "length long, cell array<int>, node long, copies long, unit binary, place binary"),
-                      "length", ["cell", "node"])
+    placed = number_rows(map_arrow(vectors, place, "length long, cell array<int>, node long, copies long, unit binary, place binary"),
+                         ["cell", "node"], "length")
     # a few lengths at most have many vectors; the upper bits keep their blocks apart
     block = F.shiftleft("length", 40) + F.expr(f"pos div {block_rows}")
     grouped = placed.groupBy(block.alias("block")).agg(
