@@ -1,9 +1,9 @@
 """A quality classifier on learned vectors of words and character n-grams.
 
-Words, and n-grams of a text's bytes, are hashed into a table of learned
+Words, and n-grams of a text's characters, are hashed into a table of learned
 vectors. A text is the average of its vectors, and a softmax layer turns that
 into the probability of good quality. Vectors and layer are trained in numpy by
-stochastic gradient descent on a bounded sample of labelled texts.
+stochastic gradient descent on a bounded sample of labelled texts, each read whole.
 """
 
 from __future__ import annotations
@@ -15,45 +15,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmetrics.llm.byte_words import NOT_SPACE, column_bytes, column_words, mixed
+from revmetrics.llm.byte_words import NOT_SPACE, column_words, mixed
 from revmetrics.llm.rows import map_arrow, sliced, text_rows
 
 BUCKETS = 1 << 16
 VECTOR = 10
-GRAM_BYTES = 3
-# Labelled texts that the model learns from at most, and characters taken from each.
+GRAM_CHARS = (3, 4)
+# Labelled texts that the model learns from at most.
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 4000
 EPOCHS = 8
 RATE = 0.5
 # A word that follows itself is one feature, whichever word it is.
 REPEATED = 0
+# Characters whose features are made at a time.
+SLICE_CHARS = 1_000_000
+BAGS = "draw long, label int, buckets array<int>, shares array<float>"
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS - 2)).astype(np.int64) + 2
 
 
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all features of a column in order, and each text's first feature.
 
-    Every text has one feature at least, the same for all texts.
+    Every text has one feature at least, the same for all texts. An n-gram may
+    span words, but not texts.
     """
+    texts = column.to_pylist()
     words = column_words(column, NOT_SPACE)
-    tokens = (words.hash % np.uint64(BUCKETS - 2)).astype(np.int64) + 2
+    tokens = _buckets(words.hash)
     again = np.zeros(len(tokens), dtype=bool)
     again[1:] = words.hash[1:] == words.hash[:-1]
     again[words.first[:-1][words.first[:-1] < len(again)]] = False
     tokens[again] = REPEATED
-    data, offsets = column_bytes(column)
-    grams = np.zeros(len(data), dtype=np.uint64)
-    for k in range(GRAM_BYTES):
-        grams[:len(data) - k] += data[k:].astype(np.uint64) << np.uint64(8 * k)
-    buckets = (mixed(grams) % np.uint64(BUCKETS - 2)).astype(np.int64) + 2
-    # an n-gram ends with its text
-    whole = np.arange(len(data)) + GRAM_BYTES <= np.repeat(offsets[1:], np.diff(offsets))
-    sizes = np.diff(np.append(0, np.cumsum(whole))[offsets])
-    owner = np.concatenate([np.arange(len(column)), np.repeat(np.arange(len(column)), words.counts),
-                            np.repeat(np.arange(len(column)), sizes)])
-    order = np.argsort(owner, kind="stable")
-    features = np.concatenate([np.ones(len(column), dtype=np.int64), tokens, buckets[whole]])[order]
-    return features, np.append(0, np.cumsum(1 + words.counts + sizes))
+    rows = np.arange(len(texts))
+    features, owners = [np.ones(len(texts), dtype=np.int64), tokens], [rows, np.repeat(rows, words.counts)]
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    owner = np.repeat(rows, sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(chars))  # characters up to the text's end
+    grams = np.zeros(len(chars), dtype=np.uint64)
+    for k in range(max(GRAM_CHARS)):
+        longer = grams[:max(0, len(chars) - k)]
+        longer[:] = longer << np.uint64(16) ^ mixed(longer) ^ chars[k:]
+        if k + 1 in GRAM_CHARS:
+            features.append(_buckets(mixed(grams[left > k])))
+            owners.append(owner[left > k])
+    owner = np.concatenate(owners)
+    return np.concatenate(features)[np.argsort(owner, kind="stable")], np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
 
 
 class SubwordClassifier:
@@ -90,15 +100,15 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.add.reduceat(table[features], first[:-1]) / np.diff(first)))
 
 
-def _bags(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct buckets and their shares for each text, made from a few texts at a time."""
-    bags = []
-    for k in range(0, len(column), 100):
-        features, first = text_features(column.slice(k, 100))
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            buckets, counts = np.unique(features[a:b], return_counts=True)
-            bags.append((buckets.astype(np.int32), (counts / (b - a)).astype(np.float32)))
-    return bags
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct buckets of each text and their shares."""
+    for rows, _ in sliced(batches, limit=SLICE_CHARS):
+        features, first = text_features(rows.column("text"))
+        bags = [np.unique(features[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([
+            rows.column("draw"), rows.column("label"), pa.array([b.astype(np.int32) for b, _ in bags], type=pa.list_(pa.int32())),
+            pa.array([(n / n.sum()).astype(np.float32) for _, n in bags], type=pa.list_(pa.float32()))],
+            names=["draw", "label", "buckets", "shares"])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -108,19 +118,20 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def train_quality(docs: DataFrame, *, text_col: str = "text", label_col: str = "quality",
                   sample_rows: int = SAMPLE_ROWS) -> SubwordClassifier:
-    """Train on ``sample_rows`` labelled texts at most, up to ``SAMPLE_CHARS`` characters from anywhere in each.
+    """Train on ``sample_rows`` labelled texts at most, drawn by a hash of the text.
 
     Labels are 0 and 1; rows with another or no label are not used. Without
-    labelled rows every text scores 0.5.
+    labelled rows every text scores 0.5. Texts stay where they are: what comes to
+    the driver is at most one number for each bucket and drawn text.
     """
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)").withColumn("draw", F.xxhash64("text"))
-    start = F.pmod("draw", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    sample = rows.select("draw", "label", F.substring(F.col("text"), start, F.lit(SAMPLE_CHARS)).alias("text")).orderBy(
-        "draw", "label").limit(sample_rows).toArrow().combine_chunks()
+    rows = rows.where("label in (0, 1)").select(F.xxhash64("text").alias("draw"), "label", "text")
+    last = rows.select("draw").orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
     model = SubwordClassifier()
-    if sample.num_rows:
-        model.train(_bags(sample.column("text").combine_chunks()), sample.column("label").to_pylist())
+    if last is not None:
+        sample = map_arrow(rows.where(F.col("draw") <= last), _bags, BAGS).orderBy("draw", "label").limit(sample_rows).toArrow()
+        bags = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(sample.column("buckets"), sample.column("shares"), strict=True)]
+        model.train(bags, sample.column("label").to_pylist())
     return model
 
 
@@ -132,7 +143,7 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, *, id_col: str = "d
     rows score alike. Other columns are not read.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in sliced(batches, limit=1_000_000):
+        for rows, _ in sliced(batches, limit=SLICE_CHARS):
             scores = model.scores(*text_features(rows.column("text")))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 

@@ -6,6 +6,7 @@ import os
 import random
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from revmetrics.llm.bpe import bpe_encode
 from revmetrics.llm.byte_cnn import identify_language, train_languages
 from revmetrics.llm.host_rules import host_rules
 from revmetrics.llm.html_tree import extract_text, labelled_pages, page_tree, train_page_model
-from revmetrics.llm.subword_quality import score_quality, train_quality
+from revmetrics.llm.subword_quality import GRAM_CHARS, score_quality, text_features, train_quality
 
 
 def test_languages_and_quality_on_held_out_rows(spark, data_dir):
@@ -30,6 +31,25 @@ def test_languages_and_quality_on_held_out_rows(spark, data_dir):
     assert found.where("(score >= 0.3) = (quality = 1)").count() > 0.95 * found.count()
 
 
+def test_quality_features_are_words_and_character_ngrams():
+    texts = ["", "a", "ab", "né字x né字x other", "", "né字x", "x" * 9]
+    features, first = text_features(pa.array(texts))
+    bags = [features[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
+    assert [len(b) for b in bags] == [1 + len(t.split()) + sum(max(0, len(t) - k + 1) for k in GRAM_CHARS) for t in texts]
+    # a text has the same features alone as among others
+    assert bags == [text_features(pa.array([t]))[0].tolist() for t in texts]
+    assert set(bags[5]) < set(bags[3])
+
+
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    # made-up texts that differ only after many equal words
+    same = "plain words of no account " * 400
+    rows = [(f"{same}{i} {'fine work here ' if i % 2 else 'cheap junk now '}" + ("good " if i % 2 else "bad ") * 300, i % 2) for i in range(60)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, quality int")
+    found = score_quality(docs, train_quality(docs)).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", "en"), (4, "the house " * 50, "en")], "doc_id int, text string, lang string")
     found = {r.id: (r.lang_pred, r.score) for r in identify_language(docs, train_languages(docs)).collect()}
