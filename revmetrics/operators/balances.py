@@ -63,16 +63,17 @@ def dense_balances(changes: DataFrame, keys: Sequence[str], n: int) -> DataFrame
         "balance")
 
 
-def series_starts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """First period index of each series: ``(keys..., first_p)``."""
-    return changes.groupBy(*keys).agg(F.min("p").alias("first_p"))
+def opened_balances(changes: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Balance per key for every period from 0 to ``n - 1``: ``(keys..., p, balance)``.
 
-
-def unstarted_periods(starts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """``(keys..., p)`` for each period before the series' first change."""
-    return starts.select(
-        *keys,
-        F.explode(index_range(F.lit(0), F.least(F.col("first_p"), F.lit(n)) - 1)).alias("p"))
+    The balance is NULL before the key's first change. That change's row also opens the
+    periods before it, so the changes are read once.
+    """
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("p")) == 1
+    running = running_balance(changes, keys, n).withColumn("_from", F.when(first, 0).otherwise(F.col("p")))
+    last = F.least(F.col("until"), F.lit(n)) - 1
+    return running.select(*keys, F.col("p").alias("_since"), "balance", F.explode(index_range(F.col("_from"), last)).alias("p")).select(
+        *keys, "p", F.when(F.col("p") >= F.col("_since"), F.col("balance")).alias("balance"))
 
 
 def cumulative_counts(deltas: DataFrame, keys: Sequence[str], n: int,

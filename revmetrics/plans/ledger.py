@@ -13,6 +13,7 @@ from revmetrics.operators.balances import bucket_changes, dense_balances
 from revmetrics.operators.running import split_running_sum
 from revmetrics.plans.mrr import report_calendar
 from revmetrics.operators.series import ledger_until
+from revmetrics.session import fresh_dir
 
 
 def daily_changes(ledger: DataFrame, keys=("currency",), with_counts: bool = True) -> DataFrame:
@@ -138,18 +139,16 @@ def catalog_status(ledger: DataFrame, products: DataFrame, prices: DataFrame) ->
 def unlabelled_rows(ledger: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Ledger rows the by-price reports cannot label, each with its reason.
 
-    Rows with a NULL id are flagged without any join. The other rows meet only
-    the (small) set of failing id pairs; adaptive execution broadcasts that set
-    when it is small and otherwise splits skewed partitions of the join.
+    The failing id pairs are stored first, so that the join with the ledger is planned
+    by their real size: a small set is broadcast, and raw rows stay where they are.
+    Beyond that, adaptive execution splits the partitions of a very common pair.
     """
-    cols = ["id", "product_id", "price_id", "currency", "local_event_timestamp", "mrr_change"]
-    null_key = ledger.where(F.col("product_id").isNull() | F.col("price_id").isNull()).select(
-        *cols, F.lit("null_key").alias("reason"))
-    keyed = ledger.where(F.col("product_id").isNotNull() & F.col("price_id").isNotNull())
-    failing = catalog_status(keyed, products, prices).where(F.col("reason").isNotNull()) \
-        .select("product_id", "price_id", "reason")
-    return null_key.unionByName(
-        keyed.join(failing, ["product_id", "price_id"], "inner").select(*cols, "reason"))
+    spark, path = ledger.sparkSession, fresh_dir(ledger.sparkSession, "failing-pairs")
+    catalog_status(ledger, products, prices).where("reason is not null").select(
+        F.col("product_id").alias("product"), F.col("price_id").alias("price"), "reason").write.parquet(path)
+    same = F.col("product_id").eqNullSafe(F.col("product")) & F.col("price_id").eqNullSafe(F.col("price"))
+    return ledger.join(spark.read.parquet(path), same).select(
+        "id", "product_id", "price_id", "currency", "local_event_timestamp", "mrr_change", "reason")
 
 
 QUALITY_CHECKS = ("rows", "repeated_rows", "null_price_id", "null_product_id", "unknown_price",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revmetrics.functions.calendar import Calendar
 from revmetrics.functions.money import minor_to_decimal, round_half_away
 from revmetrics.functions.rates import rate_of
-from revmetrics.operators.balances import dense_balances, index_range, running_balance
+from revmetrics.operators.balances import opened_balances
 from revmetrics.operators.currency import period_rates
 from revmetrics.operators.series import native_balances, period_changes, total_amounts
 
@@ -105,16 +105,9 @@ def mrr_by_currency(ledger: DataFrame, as_of, months: int = 24,
     """
     calendar = report_calendar(grain, as_of, months)
     changes = period_changes(ledger, calendar, [], clip_to_calendar=False)
-    running = running_balance(changes, ["currency"], calendar.n)
-    # a currency's first row also opens the periods before it, so the ledger is read once
-    opens = F.row_number().over(Window.partitionBy("currency").orderBy("p")) == 1
-    last = F.least(F.col("until"), F.lit(calendar.n)) - 1
-    dense = running.withColumn("opens", opens).select(
-        "currency", F.col("p").alias("since"), "balance",
-        F.explode(index_range(F.when(F.col("opens"), 0).otherwise(F.col("p")), last)).alias("p"))
+    dense = opened_balances(changes, ["currency"], calendar.n)
     return dense.join(F.broadcast(calendar.frame(ledger.sparkSession)), "p").select(
-        F.col("period_end").alias(GRAIN_LABELS[grain]), "currency",
-        F.when(F.col("p") >= F.col("since"), F.col("balance")).cast("long").alias("mrr"))
+        F.col("period_end").alias(GRAIN_LABELS[grain]), "currency", F.col("balance").cast("long").alias("mrr"))
 
 
 def mrr_by_currency_in(ledger: DataFrame, fx: DataFrame, as_of, months: int = 24,
@@ -141,40 +134,21 @@ def mrr_by_reporting_currency(ledger: DataFrame, fx: DataFrame, as_of,
                               months: int = 24) -> DataFrame:
     """Month-end total reported in each ledger currency at once.
 
-    Each balance row is converted into every currency of its FX row by a
-    ``transform_values`` over the (small) rate map, then exploded, so no row
-    is paired with a currency list by a join. A reporting currency that lacks
-    a usable rate, or a balance whose own rate is unusable, nulls the total.
+    A month's balances, one for each currency, are gathered into one row and valued
+    there in every one of these currencies, so the ledger is read once. A reporting
+    currency that lacks a usable rate, or a balance whose own rate is unusable,
+    nulls the total.
     """
     calendar = report_calendar("month", as_of, months)
-    spark = ledger.sparkSession
     changes = period_changes(ledger, calendar, [], clip_to_calendar=False)
-    dense = dense_balances(changes, ["currency"], calendar.n)
-    rates = period_rates(spark, fx, calendar)
-    joined = dense.join(F.broadcast(rates), "p")
-    own = rate_of(F.col("rates"), F.col("currency"))
-    per_target = F.transform_values(
-        F.col("rates"),
-        lambda _k, v: round_half_away(F.col("balance").cast("double") / own * v))
-    exploded = joined.select(
-        "p", "currency", own.isNull().alias("own_missing"),
-        F.explode_outer(per_target).alias("reporting_currency", "converted"))
-    per_period = exploded.groupBy("p").agg(
-        F.count_distinct("currency").alias("n_balances"),
-        F.max(F.col("own_missing").cast("int")).alias("any_missing"))
-    per_target_sum = exploded.where(F.col("reporting_currency").isNotNull()).groupBy(
-        "p", "reporting_currency").agg(
-        F.sum("converted").alias("amount"),
-        F.count("converted").alias("n_converted"))
-    domain = changes.select(F.col("currency").alias("reporting_currency")).distinct()
-    grid = domain.select("reporting_currency",
-                         F.explode(F.sequence(F.lit(0), F.lit(max(calendar.n - 1, 0))))
-                         .alias("p")).where(F.col("p") < calendar.n)
-    info = rates.select("p", "period_end", "fx_present")
-    out = (grid.join(F.broadcast(info), "p")
-           .join(per_period, "p", "left")
-           .join(per_target_sum, ["p", "reporting_currency"], "left"))
-    ok = (F.col("fx_present") & (F.col("any_missing") == 0)
-          & (F.col("n_converted") == F.col("n_balances")))
-    return out.select(F.col("period_end").alias("month_end"), "reporting_currency",
-                      minor_to_decimal(F.when(ok, F.col("amount"))).alias("total_mrr"))
+    held = opened_balances(changes, ["currency"], calendar.n).groupBy("p").agg(
+        F.collect_list(F.struct("currency", "balance")).alias("held"))
+    rates = period_rates(ledger.sparkSession, fx, calendar)
+    rows = held.join(F.broadcast(rates), "p").select(
+        "period_end", "rates", F.explode("held.currency").alias("reporting_currency"),
+        F.filter("held", lambda h: h["balance"].isNotNull()).alias("held"))
+    target = rate_of(F.col("rates"), F.col("reporting_currency"))
+    amount = F.aggregate("held", F.lit(0).cast("long"), lambda total, h: total + round_half_away(
+        h["balance"].cast("double") / rate_of(F.col("rates"), h["currency"]) * target))
+    return rows.select(F.col("period_end").alias("month_end"), "reporting_currency",
+                       minor_to_decimal(F.when(F.size("held") > 0, amount)).alias("total_mrr"))

@@ -55,6 +55,13 @@ ORACLES = {
     "active_subscription_items_monthly": ("paying_items_at_month_ends", {}),
     "unlabelled_ledger_rows": ("unlabelled_rows_with_reason", {}),
     "ledger_quality_summary": ("ledger_check_counts", {}),
+    "mrr_monthly_unrounded": ("unrounded_monthly_total", {}),
+    "mrr_by_currency_usd_monthly": ("currency_mix_at_month_ends", {}),
+    "mrr_by_price_native_monthly": ("native_price_balances_at_month_ends", {}),
+    "mrr_by_product_monthly": ("product_mrr_at_month_ends", {}),
+    "customer_mrr_top": ("largest_customers", {}),
+    "fx_previous_day_rates": ("rates_of_the_day_before", {}),
+    "fx_coverage_gaps": ("days_without_a_rate", {}),
     "mrr_by_interval_monthly": ("mrr_per_billing_interval", {}),
     "mrr_net_revenue_retention": ("cohort_net_revenue_retention", {}),
 }

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from revmetrics.functions.money import minor_to_decimal
 from revmetrics.functions.time import local_day, utc_day
-from revmetrics.operators.balances import cumulative_counts, dense_balances
-from revmetrics.operators.currency import convert, period_rates, sum_converted
-from revmetrics.operators.series import ledger_until, total_amounts
+from revmetrics.operators.balances import bucket_changes, dense_balances
+from revmetrics.operators.currency import convert, convert_long, period_rate_rows, period_rates, sum_converted
+from revmetrics.operators.series import ledger_until
 from revmetrics.plans.mrr import report_calendar
 
 
@@ -70,27 +70,26 @@ def late_rows_restatement(ledger: DataFrame, fx: DataFrame, as_of, months: int =
     ``late_rows`` counts rows dated on or before E that landed after that.
     """
     calendar = report_calendar("month", as_of, months)
-    n = calendar.n
     event_p = calendar.index_of(local_day(F.col("local_event_timestamp")))
     load_p = calendar.index_of(F.date_sub(utc_day(F.col("loaded_at")), grace_days))
-    seen_p = F.greatest(event_p, load_p)
-    first = total_amounts(ledger, fx, calendar, target=currency, period=seen_p)
-    final = total_amounts(ledger, fx, calendar, target=currency)
-    # A late row is missing from the first report of every month end from its
-    # event's period up to (not including) the period that first saw it.
-    late = ledger_until(ledger, calendar).select(event_p.alias("pe"), seen_p.alias("ps")) \
-        .where(F.col("ps") > F.col("pe"))
-    deltas = late.select(F.col("pe").alias("p"), F.lit(1).alias("delta")).unionByName(
-        late.select(F.col("ps").alias("p"), F.lit(-1).alias("delta")))
-    late_counts = cumulative_counts(deltas.withColumn("all", F.lit(0)), ["all"], n) \
-        .select("p", "level")
-    first_amount = minor_to_decimal(F.col("first.amount"))
-    final_amount = minor_to_decimal(F.col("final.amount"))
-    # Every side holds at most one row per month end.
-    return (final.alias("final")
-            .join(F.broadcast(first.alias("first")), "p")
-            .join(F.broadcast(late_counts), "p", "left")
-            .select(F.col("final.period_end").alias("month_end"),
-                    first_amount.alias("first_reported"), final_amount.alias("final"),
-                    (final_amount - first_amount).cast("decimal(22,2)").alias("restated"),
-                    F.coalesce(F.col("level"), F.lit(0)).cast("long").alias("late_rows")))
+    cells = ledger_until(ledger, calendar).groupBy(
+        "currency", event_p.alias("happened"), F.greatest(event_p, load_p).alias("seen")).agg(
+        F.sum("mrr_change").alias("change"), F.count("*").alias("n"))
+    # Three running sums over the same cells. A late row is missing from the first report of
+    # every month end from its event's period up to (not including) the period that first saw it.
+    entries = cells.select("currency", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(p).alias("p"), value.alias("change")) for kind, p, value in (
+            ("first", "seen", F.col("change")), ("final", "happened", F.col("change")),
+            ("late", "happened", F.col("n")), ("late", "seen", -F.col("n")))])).alias("e")).select("currency", "e.*")
+    balances = dense_balances(bucket_changes(entries, F.col("p"), ["kind", "currency"], "change"), ["kind", "currency"], calendar.n)
+    rates = period_rates(ledger.sparkSession, fx, calendar)
+    converted = convert_long(balances, period_rate_rows(rates, currency)).withColumn(
+        "converted", F.when(F.col("kind") == "late", F.col("balance")).otherwise(F.col("converted")))
+    values = sum_converted(converted, ["kind", "p"]).groupBy("p").agg(*[
+        F.max(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in ("first", "final", "late")])
+    first, final = minor_to_decimal(F.col("first")), minor_to_decimal(F.col("final"))
+    # Both sides hold at most one row per month end.
+    return rates.select("p", "period_end").join(F.broadcast(values), "p", "left").select(
+        F.col("period_end").alias("month_end"), first.alias("first_reported"), final.alias("final"),
+        (final - first).cast("decimal(22,2)").alias("restated"),
+        F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late_rows"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from revmetrics.functions.calendar import Calendar, add_months, as_date
 from revmetrics.functions.money import format_amount, format_date, minor_to_decimal, round_half_away
 from revmetrics.functions.rates import lenient_rates, rate_of
-from revmetrics.operators.balances import dense_balances, series_starts, unstarted_periods
+from revmetrics.operators.balances import opened_balances
 from revmetrics.operators.currency import period_rates
 from revmetrics.operators.series import period_changes
 
@@ -56,9 +56,7 @@ def zero_filled_balances(ledger: DataFrame, calendar: Calendar) -> DataFrame:
     calendar) plus the changes up to p, which is every change up to p.
     """
     changes = period_changes(ledger, calendar, [], clip_to_calendar=False)
-    dense = dense_balances(changes, ["currency"], calendar.n)
-    zeros = unstarted_periods(series_starts(changes, ["currency"]), ["currency"], calendar.n)
-    return dense.unionByName(zeros.withColumn("balance", F.lit(0).cast("long")))
+    return opened_balances(changes, ["currency"], calendar.n).fillna(0, ["balance"])
 
 
 def zero_filled_balance(ledger: DataFrame, as_of, months: int = 25) -> DataFrame:

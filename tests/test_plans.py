@@ -68,7 +68,9 @@ def test_series_starts_reuse_the_ledger_exchange(spark, data_dir):
     assert "ReusedExchange" in final
 
 
-@pytest.mark.parametrize("job", ["mrr_by_currency_daily", "mrr_by_currency_monthly", "mrr_bridge_monthly"])
+@pytest.mark.parametrize("job", [
+    "mrr_by_currency_daily", "mrr_by_currency_monthly", "mrr_bridge_monthly", "mrr_monthly_by_reporting_currency",
+    "late_rows_restatement", "zero_filled_balance", "mrr_windowed_daily", "mrr_windowed_monthly"])
 def test_ledger_is_scanned_once(spark, data_dir, job):
     text = getattr(jobs, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[id#\d+,event_timestamp", text)) == 1
