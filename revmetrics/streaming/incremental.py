@@ -59,7 +59,7 @@ def maintain_daily_balances(spark: SparkSession, source_dir: str, table_dir: str
     table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if (table.latest(before=batch_id + 1) or -1) == batch_id:
+        if table.latest(before=batch_id + 1) == batch_id:
             return
         base = table.latest(before=batch_id)
         previous = spark.createDataFrame([], BALANCES) if base is None else table.read(BALANCES, base)

@@ -86,6 +86,16 @@ def test_fx_upsert_replaces_redelivered_days(spark, data_dir, work):
     assert first.rates == {"usd": 1.0, "eur": 2.5}
 
 
+def test_a_replayed_first_batch_is_not_written_again(spark, ledger, work):
+    calendar = Calendar.trailing_days("2026-07-01", 24)
+    land(spark, f"{work}/in", ledger, years_of(ledger)[:1])
+    files = []
+    for checkpoint in ("first", "lost"):  # a new checkpoint starts again from batch 0
+        incremental.maintain_daily_balances(spark, f"{work}/in", f"{work}/t", f"{work}/{checkpoint}", calendar)
+        files.append(set(spark.read.parquet(f"{work}/t/v0000000000").inputFiles()))
+    assert files[0] == files[1]
+
+
 def test_incremental_balances_follow_a_moving_window(spark, ledger, work):
     years = years_of(ledger)
     land(spark, f"{work}/in", ledger, years[:6])
