@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from revmetrics.llm.katz import _numbered, entries, score_texts, train_katz
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
-from revmetrics.llm.phrase_index import build_index, contamination, search_index
+from revmetrics.llm.phrase_index import GROUP_SEGMENTS, build_index, contamination, search_index
 from revmetrics.llm.repeated_bytes import MOST_SORTED, drop_repeated_bytes
 
 # Invented texts: numbered words, so that every passage is known to be new or repeated.
@@ -77,6 +79,20 @@ def test_contamination_and_proximity(spark, docs):
     assert search_index(index, phrase, slop=1).first().words == [0, 1, 3, 4]
 
 
+def test_index_holds_few_segments_in_memory(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 2)  # a segment for every two documents
+    try:
+        index = build_index(spark.range(20).selectExpr("id as doc_id", "concat('word', id) as text").coalesce(1))
+    finally:
+        spark.conf.set(key, before)
+    files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in index.inputFiles()]
+    groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert sum(groups) == 10
+    assert max(groups) <= GROUP_SEGMENTS
+
+
 @pytest.mark.parametrize("most_sorted", [MOST_SORTED, 3])
 def test_repeated_bytes_equal_all_positions(spark, docs, most_sorted):
     # one invented passage quoted in different surroundings, more often than the lower limit
