@@ -74,3 +74,16 @@ def test_series_starts_reuse_the_ledger_exchange(spark, data_dir):
 def test_ledger_is_scanned_once(spark, data_dir, job):
     text = getattr(jobs, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[id#\d+,event_timestamp", text)) == 1
+
+
+def test_many_periods_make_more_parts(spark, monkeypatch):
+    from revmetrics.operators import series
+    monkeypatch.setattr(series, "TASK_ROWS", 1000)
+    labels = spark.range(100).withColumnRenamed("id", "price_id")
+    changes = labels.selectExpr("price_id", "'usd' as currency", "0 as p", "1L as change")
+    known = changes.join(labels.hint("shuffle_hash"), "price_id", "left_semi")
+    dealt = series.by_series(known, labels, ["price_id"], 730)
+    rows = dealt.selectExpr("price_id", "spark_partition_id() as part").collect()
+    assert len(rows) == 100
+    # so few changes would otherwise meet in one task, with all their periods
+    assert len({r.part for r in rows}) > 30
