@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from revmetrics.llm.katz import _numbered, entries, score_texts, train_katz
+from revmetrics.llm.katz import _numbered, entries, good_turing, score_texts, train_katz
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
 from revmetrics.llm.phrase_index import GROUP_SEGMENTS, build_index, contamination, search_index
@@ -141,20 +141,38 @@ def test_repeated_passages_of_few_lines_go_whole(spark):
     assert (alone.text, alone.removed_lines) == (PASSAGE, 4)
 
 
-def test_katz_contexts_sum_to_one(spark, docs):
-    model = train_katz(docs.where("doc_id != 12"), classes=20)
-    vocabulary = model.vocabulary
-    pairs = {k: n for r in model.tables.where(f"part < {model.parts}").collect() for k, n in zip(r["keys"], r["counts"], strict=True)}
-    for before in range(len(vocabulary.counts)):
-        keys = np.array([before << 32 | own for own in range(len(vocabulary.counts))])
-        assert math.isclose((10 ** model.values(keys, np.array([pairs.get(int(k), 0) for k in keys]))).sum(), 1, rel_tol=1e-9)
-    counts = Counter(w for i, t in texts_of(docs) if i not in (12, None) for w in [*low(t).split(), "\n"])
+@pytest.mark.parametrize("frequent", [60_000, 20, 0])
+def test_katz_contexts_sum_to_one(spark, docs, frequent):
+    # every word has pairs of its own, however few words are broadcast
+    model = train_katz(docs.where("doc_id != 12"), frequent=frequent)
+    texts = [[*low(t).split(), "\n"] for i, t in texts_of(docs) if i not in (12, None)]
+    counts = Counter(w for t in texts for w in t)
     total = sum(counts.values()) + len(counts) + 1
-    for row in score_texts(docs.where("doc_id in (2, 7, 12)"), model).collect():
-        tokens = [*low(dict(texts_of(docs))[row.doc_id]).split(), "\n"]
+    pairs = Counter(p for t in texts for p in zip(["\n", *t], t, strict=False))
+    discounts = good_turing(np.bincount([n for n in pairs.values() if n <= 6], minlength=7))
+    seen = defaultdict(dict)
+    for (before, own), n in pairs.items():
+        seen[before][own] = discounts[min(n, 6)] * n / (counts[before] + 1)
+
+    def probability(before, own):
+        lower = (counts[own] + 1) / total
+        if own in seen[before] or not seen[before]:
+            return seen[before].get(own, lower)
+        return (1 - sum(seen[before].values())) / (1 - sum((counts[w] + 1) / total for w in seen[before])) * lower
+
+    for before in [*list(counts)[::40], "\n", "never seen"]:
+        assert math.isclose(sum(probability(before, own) for own in [*counts, "unknown"]), 1, rel_tol=1e-9)
+    # invented texts: pairs of known words that never met, and unknown words
+    new = spark.createDataFrame([(100, "pass3 pass4 a7 b9 b10 nothing b10 b11 w w"), (101, "nothing"), (102, "n5 n6 other n7 c3")], "doc_id long, text string")
+    scored = docs.where("doc_id in (2, 4, 7, 12)").select("doc_id", "text").union(new)
+    known = dict(texts_of(scored))
+    found = score_texts(scored, model).collect()
+    assert len(found) == len(known)
+    for row in found:
+        tokens = [*low(known[row.doc_id]).split(), "\n"]
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
         assert math.isclose(row.base_score, sum(math.log10((counts[t] + 1) / total) for t in tokens), rel_tol=1e-9)
-        assert math.isfinite(row.score)
+        assert math.isclose(row.score, sum(math.log10(probability(*p)) for p in zip(["\n", *tokens], tokens, strict=False)), rel_tol=1e-9)
 
 
 def test_document_ids_travel_once_however_many_parts(docs):
