@@ -87,3 +87,13 @@ def test_many_periods_make_more_parts(spark, monkeypatch):
     assert len(rows) == 100
     # so few changes would otherwise meet in one task, with all their periods
     assert len({r.part for r in rows}) > 30
+
+
+@pytest.mark.parametrize(("job", "key"), [("mrr_by_price_weekly", "product_id")])
+def test_report_parts_follow_from_series_and_periods(spark, data_dir, monkeypatch, job, key):
+    from revmetrics.operators import series
+    monkeypatch.setattr(series, "TASK_ROWS", 100)
+    text = plan_of(spark, f"{data_dir}/sf0.001", job)
+    # parts of a fixed number are not merged by the size of the few changes
+    dealt = re.findall(rf"hashpartitioning\({key}#\d+[^)]*, (\d+)\), REPARTITION_BY_NUM", text)
+    assert dealt and min(map(int, dealt)) > 4
