@@ -89,7 +89,8 @@ def test_many_periods_make_more_parts(spark, monkeypatch):
     assert len({r.part for r in rows}) > 30
 
 
-@pytest.mark.parametrize(("job", "key"), [("mrr_by_price_weekly", "product_id")])
+@pytest.mark.parametrize(("job", "key"), [
+    ("mrr_by_price_weekly", "product_id"), ("mrr_net_revenue_retention", "customer_id")])
 def test_report_parts_follow_from_series_and_periods(spark, data_dir, monkeypatch, job, key):
     from revmetrics.operators import series
     monkeypatch.setattr(series, "TASK_ROWS", 100)
