@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from revmetrics.llm.katz import _numbered, entries, good_turing, score_texts, train_katz
+from revmetrics.llm.katz import _numbered, entries, good_turing, halves, pair_keys, score_texts, steps, train_katz, whole
 from revmetrics.llm.line_chunks import drop_repeated_chunks
 from revmetrics.llm.minhash_join import near_duplicates
 from revmetrics.llm.phrase_index import GROUP_SEGMENTS, build_index, contamination, search_index
@@ -189,6 +189,23 @@ def test_document_ids_travel_once_however_many_parts(docs):
         assert found.select("part").distinct().count() > parts // 2
 
 
+def test_pairs_of_frequent_words_travel_in_half_the_bits():
+    codes = np.array([0, 1, 255, 60_000, 65_535, 65_536, 2**63 + 5], dtype=np.uint64)
+    before, own = np.repeat(codes, len(codes)), np.tile(codes, len(codes))
+    keys = pair_keys(before, own)
+    low, high = halves(keys)
+    assert len(np.unique(keys)) == len(keys)
+    assert ((high == 0) == ((before < 2**16) & (own < 2**16))).all()
+    assert (whole(low, high) == keys).all()
+
+
+def test_text_numbers_travel_as_steps():
+    numbers, sizes = np.array([3, 3, 4, 0, 2, 9, 1], dtype=np.int32), np.array([3, 3, 1])
+    found = steps(numbers, sizes)
+    assert found.tolist() == [3, 0, 1, 0, 2, 7, 1]
+    assert np.concatenate([np.cumsum(x) for x in np.split(found, [3, 6])]).tolist() == numbers.tolist()
+
+
 def test_repeated_lines_replace_a_column_of_the_same_name(spark):
     rows = spark.createDataFrame([(1, f"{PASSAGE}\nown", "a"), (2, f"{PASSAGE}\nother", "b")], "doc_id int, text string, removed_lines string")
     assert [tuple(r) for r in drop_repeated_chunks(rows).orderBy("doc_id").collect()] == [(1, f"{PASSAGE}\nown", 0), (2, "other", 1)]
