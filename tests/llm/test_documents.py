@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revmetrics.llm.katz import _numbered, entries, good_turing, halves, pair_keys, score_texts, steps, train_katz, whole
 from revmetrics.llm.line_chunks import drop_repeated_chunks
-from revmetrics.llm.minhash_join import near_duplicates
+from revmetrics.llm.minhash_join import near_duplicates, remaining_pairs
 from revmetrics.llm.phrase_index import GROUP_SEGMENTS, build_index, contamination, search_index
 from revmetrics.llm.repeated_bytes import MOST_SORTED, drop_repeated_bytes
 
@@ -65,6 +65,55 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def edited_copies(n: int, edits: int) -> list[list[str]]:
+    """Copies of one text in which other words are replaced; every two neighbours have their edits in common."""
+    texts = []
+    for i in range(n):
+        text = words("n", 200).split()
+        for k in range(edits):
+            text[(i // 2 * 7 + k * 23) % 200] = f"edit{i // 2}-{k}"
+        texts.append([*text[:-1], f"end{i}"])
+    return texts
+
+
+def test_copies_with_many_edits_are_not_all_paired(spark):
+    texts = edited_copies(120, 8)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "node long, text string")
+    sets = [{tuple(t[k:k + 4]) for k in range(197)} for t in texts]
+    similar = {(i, j) for j in range(120) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    lists = table.select(F.lit(1).alias("post"), "node", F.col("node").alias("root"), F.lit(197).cast("long").alias("n_shingles"))
+    pairs = {tuple(r) for r in remaining_pairs(lists, table, 4, 0.8).collect()}
+    assert len(similar) >= 60
+    assert similar <= pairs
+    assert len(pairs) < 5 * 120
+
+
+def test_groups_of_edited_copies_equal_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(150):
+        text = words("n", int(rng.integers(90, 110))).split()
+        for k in rng.integers(0, len(text), int(rng.integers(0, 9))).tolist():
+            text[k] = f"edit{rng.integers(0, 12)}"
+        texts.append(text)
+    sets = [{tuple(t[k:k + 4]) for k in range(len(t) - 3)} for t in texts]
+    root = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates(table, shingle_words=4).select("doc_id", "component_id").collect()
+    assert len(set(root)) > 5
+    assert dict(map(tuple, found)) == dict(enumerate(root))
+    # the last round alone, without any group found before it
+    lists = table.select(F.lit(1).alias("post"), F.col("doc_id").alias("node"), (F.col("doc_id") % 40).alias("root")).join(
+        spark.createDataFrame([(i, len(s)) for i, s in enumerate(sets)], "node long, n_shingles long"), "node")
+    pairs = {tuple(r) for r in remaining_pairs(lists, table.withColumnRenamed("doc_id", "node"), 4, 0.8).collect()}
+    assert {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j])
+            if i % 40 != j % 40 and 100 * len(x & y) >= 80 * len(x | y)} <= pairs
+
+
 def test_contamination_and_proximity(spark, docs):
     items = spark.createDataFrame([(7, PASSAGE), (8, "é ß 字"), (9, None), (10, ""), (11, words("zz", 20))], "item_id int, text string")
     found = {(r.doc_id, r.n_words): (r.n_hit, r.item_ids, r.contaminated) for r in contamination(docs, items).collect()}
